@@ -76,3 +76,29 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
         extra = [r for r in a if r not in set(b)][:5]
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; missing {missing}; extra {extra}")
     return len(a)
+
+
+def duckdb_rows_over(frames: dict, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run SQL with each name bound to a pandas DataFrame or a Parquet path."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, value in frames.items():
+        if isinstance(value, str):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{value}')")
+        else:
+            con.register(f"_{name}_frame", value)
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM _{name}_frame")
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
+
+
+def assert_rows_equal(spark_df, expected_rows, columns=None) -> int:
+    got = spark_df.collect()
+    if columns is not None:
+        assert list(spark_df.columns) == list(columns), f"columns {spark_df.columns} != {columns}"
+    a, b = normalized(got), normalized(expected_rows)
+    if a != b:
+        missing = [r for r in b if r not in set(a)][:5]
+        extra = [r for r in a if r not in set(b)][:5]
+        raise AssertionError(f"{len(a)} rows vs {len(b)} expected; missing {missing}; extra {extra}")
+    return len(a)
