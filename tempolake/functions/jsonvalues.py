@@ -31,34 +31,44 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(_c(text).rlike(r"^\s*$"), F.lit(True))
 
 
-def is_single_object(text: Column | str) -> Column:
+def is_single_object(text: Column | str, doc: Column | None = None) -> Column:
     """True when the text is exactly one JSON object, surrounding white space aside.
 
     The variant parser accepts trailing text after the first value, so the
     text is also wrapped in brackets: exactly one JSON value must result.
+    ``doc`` is the already parsed variant of the text, when there is one.
     """
     t = _c(text)
     object_start = F.regexp_replace(t, r"^\s+", "").startswith("{")
     one_value = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    parsed = F.schema_of_variant(parse(t)).startswith("OBJECT")
+    parsed = F.schema_of_variant(parse(t) if doc is None else doc).startswith("OBJECT")
     return F.coalesce(object_start & one_value & parsed, F.lit(False))
 
 
+# Variant type names (their leading word) and the JSON kind they come from.
+_KINDS = {
+    "VOID": "null",
+    "BIGINT": "integer",
+    "INT": "integer",
+    "SMALLINT": "integer",
+    "TINYINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "FLOAT": "number",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
+
 def _kind_of_schema(schema: Column) -> Column:
-    return (
-        F.when(schema.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", "null")
-        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        # integer tokens parse as BIGINT; only integers beyond 64 bits become wide
-        # decimals (a fraction like 250.0 also loses its scale, but stays narrow)
-        .when(schema.rlike(r"^DECIMAL\((19|[2-9]\d|\d{3,}),0\)$"), "integer")
-        .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "number")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .otherwise("other")
-    )
+    # integer tokens parse as BIGINT; only integers beyond 64 bits become wide
+    # decimals (a fraction such as 250.0 loses its scale but stays narrow)
+    wide_integer = schema.rlike(r"^DECIMAL\((19|[2-9]\d|\d{3,}),0\)$")
+    kind_map = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+    base = F.element_at(kind_map, F.regexp_extract(schema, r"^[A-Z]+", 0))
+    return F.when(wide_integer, F.lit("integer")).otherwise(F.coalesce(base, F.when(schema.isNotNull(), F.lit("other"))))
 
 
 def kind(value: Column) -> Column:
@@ -97,3 +107,26 @@ def typed_field(doc: Column, name: str, dtype: DataType, text_from: tuple[str, .
 def typed_fields(doc: Column, schema: StructType, text_from: tuple[str, ...]) -> list[Column]:
     """All fields of ``schema`` from a variant object, named as the schema."""
     return [typed_field(doc, f.name, f.dataType, text_from).alias(f.name) for f in schema.fields]
+
+
+def with_fields(df, doc: str, names: list[str], prefix: str = "_f"):
+    """Add, per key, its variant value ``<prefix>v_<name>`` and JSON kind ``<prefix>k_<name>``.
+
+    Values and kinds are computed once in their own projection; expressions
+    that use them refer to these columns instead of repeating the lookups,
+    which keeps generated code small.
+    """
+    values = df.withColumns({f"{prefix}v_{n}": field(F.col(doc), n) for n in names})
+    return values.withColumns({f"{prefix}k_{n}": kind(F.col(f"{prefix}v_{n}")) for n in names})
+
+
+def typed_from(name: str, dtype: DataType, text_from: tuple[str, ...], prefix: str = "_f") -> Column:
+    """``typed_field`` over the columns added by ``with_fields``."""
+    k, v = F.col(f"{prefix}k_{name}"), F.col(f"{prefix}v_{name}")
+    if isinstance(dtype, LongType):
+        return F.when(k == "integer", F.try_variant_get(v, "$", "bigint"))
+    if isinstance(dtype, DoubleType):
+        return F.when(k.isin("integer", "number"), F.try_variant_get(v, "$", "double"))
+    if isinstance(dtype, StringType):
+        return F.when(k.isin(*text_from), F.try_variant_get(v, "$", "string"))
+    raise TypeError(f"unsupported field type {dtype}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tempolake import schemas
 from tempolake.functions import jsonvalues as jv
+from tempolake.operators.rows import keep_rows
 from tempolake.plans import star
 
 # JSON kinds a string field accepts as its JSON text, per feed.
@@ -26,23 +27,33 @@ CATALOG_NUMBER_FIELDS = ["year", "num_songs", "duration", "artist_latitude", "ar
 # ---------------------------------------------------------------- log lines
 
 
+_LOG_FIELDS = [f.name for f in schemas.EVENT_FIELDS.fields]
+
+
 def _line_doc(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"_doc": jv.parse("line"), "_one": jv.is_single_object("line")})
+    """Lines with their parsed variant, the single-object flag and every field's value and kind."""
+    parsed = lines.withColumn("_doc", jv.parse("line"))
+    flagged = parsed.withColumns(
+        {"_one": jv.is_single_object("line", F.col("_doc")), "_blank": jv.is_blank("line")}
+    )
+    # fields of anything but one object count as absent
+    obj = flagged.withColumn("_obj", F.when(F.col("_one"), F.col("_doc")))
+    return jv.with_fields(obj, "_obj", _LOG_FIELDS)
+
 
+def _line_status() -> Column:
+    def k(name: str) -> Column:
+        return F.col(f"_fk_{name}")
 
-def _line_status(doc: Column, one: Column, line: Column) -> Column:
-    ts_kind = jv.field_kind(doc, "ts")
     bad_int = F.lit(False)
     for f in LOG_INTEGER_FIELDS:
-        k = jv.field_kind(doc, f)
-        bad_int = bad_int | (k.isNotNull() & (k != "null") & (k != "integer"))
-    k_len = jv.field_kind(doc, "length")
-    bad_type = bad_int | (k_len.isNotNull() & (k_len != "null") & ~k_len.isin("integer", "number"))
+        bad_int = bad_int | (k(f).isNotNull() & (k(f) != "null") & (k(f) != "integer"))
+    bad_len = k("length").isNotNull() & (k("length") != "null") & ~k("length").isin("integer", "number")
     return (
-        F.when(jv.is_blank(line), "empty")
-        .when(~one, "malformed")
-        .when(ts_kind.isNull() | (ts_kind != "integer"), "bad_ts")
-        .when(bad_type, "bad_type")
+        F.when(F.col("_blank"), "empty")
+        .when(~F.col("_one"), "malformed")
+        .when(k("ts").isNull() | (k("ts") != "integer"), "bad_ts")
+        .when(bad_int | bad_len, "bad_type")
         .otherwise("ok")
     )
 
@@ -50,7 +61,7 @@ def _line_status(doc: Column, one: Column, line: Column) -> Column:
 def validate_log_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """One status per line: empty, malformed, bad_ts, bad_type or ok (the first that applies)."""
     d = _line_doc(lines)
-    cols = ["src_path", "line_no", _line_status(F.col("_doc"), F.col("_one"), F.col("line")).alias("status")]
+    cols = ["src_path", "line_no", _line_status().alias("status")]
     if keep_line:
         cols += ["arrived_at", "line"]
     return d.select(*cols)
@@ -61,23 +72,23 @@ def parse_log_lines(lines: DataFrame, with_status: bool = False) -> DataFrame:
 
     ``with_status`` adds ``arrived_at`` and the validation verdict as ``line_status``.
     """
-    d = _line_doc(lines).where(~jv.is_blank("line"))
-    doc = F.when(F.col("_one"), F.col("_doc"))
-    cols = ["src_path", "line_no", *jv.typed_fields(doc, schemas.EVENT_FIELDS, LOG_TEXT_KINDS)]
+    d = _line_doc(lines).where(~F.col("_blank"))
+    typed = [jv.typed_from(f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
+    cols = ["src_path", "line_no", *typed]
     if with_status:
-        cols += ["arrived_at", _line_status(F.col("_doc"), F.col("_one"), F.col("line")).alias("line_status")]
+        cols += ["arrived_at", _line_status().alias("line_status")]
     return d.select(*cols)
 
 
 def delivery_events(lines: DataFrame) -> DataFrame:
     """Typed events of the ``'ok'`` lines, with their file, line number and arrival."""
     parsed = parse_log_lines(lines, with_status=True)
-    return parsed.where(F.col("line_status") == "ok").drop("line_status")
+    return keep_rows(parsed, F.col("line_status") == "ok").drop("line_status")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with their status and original text."""
-    return validate_log_lines(lines, keep_line=True).where(F.col("status") != "ok")
+    return keep_rows(validate_log_lines(lines, keep_line=True), F.col("status") != "ok")
 
 
 def log_line_field_profile(lines: DataFrame) -> DataFrame:
@@ -87,7 +98,8 @@ def log_line_field_profile(lines: DataFrame) -> DataFrame:
     every row; it is carried through the aggregation as a null-key group and
     spread by a window over the small per-key result.
     """
-    d = _line_doc(lines).where(~jv.is_blank("line"))
+    parsed = lines.withColumn("_doc", jv.parse("line"))
+    d = parsed.withColumn("_one", jv.is_single_object("line", F.col("_doc"))).where(~jv.is_blank("line"))
     members = F.when(F.col("_one"), F.variant_get(F.col("_doc"), "$", "map<string,variant>"))
     exploded = d.select(F.col("_one"), F.explode_outer(members).alias("field", "value")).where(
         F.col("_one") | F.col("field").isNull()
@@ -186,12 +198,12 @@ def parse_catalog_files(files: DataFrame, with_status: bool = False) -> DataFram
 
 def quarantined_files(files: DataFrame) -> DataFrame:
     """Files whose status is not ``'ok'``, with their body."""
-    return validate_catalog_files(files, keep_body=True).where(F.col("status") != "ok")
+    return keep_rows(validate_catalog_files(files, keep_body=True), F.col("status") != "ok")
 
 
 def winning_records(files: DataFrame) -> DataFrame:
     """Records of ok files; per song_id only those from its latest file (arrival, then path)."""
-    recs = parse_catalog_files(files, with_status=True).where(F.col("status") == "ok").drop("status")
+    recs = keep_rows(parse_catalog_files(files, with_status=True), F.col("status") == "ok").drop("status")
     recs = recs.where(F.col("song_id").isNotNull())
     latest = recs.groupBy(F.col("song_id").alias("_sid")).agg(
         F.max(F.struct("arrived_at", "src_path")).alias("_win")
@@ -293,7 +305,7 @@ def delivery_overlap_report(log: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, ok lines, ok lines the log already holds, and new ones."""
     parsed = parse_log_lines(lines, with_status=True)
     loaded = log.select(*schemas.PLAY_KEY).distinct()
-    ok = parsed.where(F.col("line_status") == "ok")
+    ok = keep_rows(parsed, F.col("line_status") == "ok")
     known = ok.alias("d").join(loaded.alias("l"), _null_safe_match("d", "l", schemas.PLAY_KEY), "left_semi")
     per_file_ok = ok.groupBy("src_path").agg(F.count(F.lit(1)).alias("n_ok"))
     per_file_known = known.groupBy("src_path").agg(F.count(F.lit(1)).alias("n_known"))
