@@ -113,3 +113,29 @@ def with_forward_fill(
 
     joined = within.join(carried, [_CHUNK, *keys], "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop(_CHUNK, "_carry")
+
+
+def with_row_number(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "rank", n: int | None = None
+) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its key (ascending, nulls first).
+
+    Positions inside a chunk come from a window; each chunk then adds the
+    row count of the key's earlier chunks, summed over the per-(chunk, key)
+    counts.  Null keys form one key.
+    """
+    chunked = _chunks(df, keys, order, False, n)
+    w = Window.partitionBy(_CHUNK, *keys).orderBy(*_order_cols(order, False))
+    within = chunked.withColumn(out, F.row_number().over(w))
+    counts = chunked.groupBy(_CHUNK, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    wk = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(c).alias(f"_k_{c}") for c in [_CHUNK, *keys]], F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_off")
+    )
+    cond = F.col(_CHUNK) == F.col(f"_k_{_CHUNK}")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = within.join(offsets, cond, "left")
+    return joined.withColumn(out, (F.col(out) + F.col("_off")).cast("int")).drop(
+        _CHUNK, "_off", *[f"_k_{c}" for c in [_CHUNK, *keys]]
+    )

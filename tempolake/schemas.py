@@ -38,7 +38,19 @@ SONG_FIELDS = _struct(
 )
 
 # The catalog as loaded: one row per record, with the file it came from.
-SONG_RECORDS = _struct(*[(f.name, f.dataType) for f in SONG_FIELDS.fields], ("src_path", S))
+SONG_RECORDS = _struct(
+    ("song_id", S),
+    ("title", S),
+    ("artist_id", S),
+    ("artist_name", S),
+    ("artist_location", S),
+    ("artist_latitude", D),
+    ("artist_longitude", D),
+    ("year", L),
+    ("duration", D),
+    ("num_songs", L),
+    ("src_path", S),
+)
 
 # The eighteen fields of one logged event.
 EVENT_FIELDS = _struct(

@@ -51,15 +51,23 @@ def test_rerun_replaces_stale_partitions(spark, small_dir, odd_dir):
         assert_same_rows(lake.read(t), small_dir, reference_sql(t))
 
 
+def _catalog(spark, rows):
+    names = ["artist_id", "artist_name", "duration", "song_id", "title", "year"]
+    full = [dict(dict.fromkeys(schemas.SONG_RECORDS.fieldNames()), **dict(zip(names, r)), num_songs=1, src_path="p") for r in rows]
+    return spark.createDataFrame([tuple(r[c] for c in schemas.SONG_RECORDS.fieldNames()) for r in full], schemas.SONG_RECORDS)
+
+
 def test_keyed_values_round_trip(spark):
     # made-up catalog rows for the test: names needing escapes, accents, spaces and a null
-    rows = [
-        ("AR1", None, "B/C: Duo=1%", None, "B/C: Duo=1%", 100.0, 1, "SO1", "Alpha", 2001, "p"),
-        ("AR2", None, "x", None, "Zoë  ", 90.0, 1, "SO2", "Beta", 0, "p"),
-        ("AR3", None, "y", None, None, 80.0, 1, "SO3", "Gamma", 1999, "p"),
-        (None, None, "z", None, "Nobody", 70.0, 1, "SO4", "Delta", 1999, "p"),
-    ]
-    catalog = spark.createDataFrame(rows, schemas.SONG_RECORDS)
+    catalog = _catalog(
+        spark,
+        [
+            ("AR1", "B/C: Duo=1%", 100.0, "SO1", "Alpha", 2001),
+            ("AR2", "Zoë  ", 90.0, "SO2", "Beta", 0),
+            ("AR3", None, 80.0, "SO3", "Gamma", 1999),
+            (None, "Nobody", 70.0, "SO4", "Delta", 1999),
+        ],
+    )
     lake = Lake(spark, _fresh_root())
     build.load_catalog_dimensions(lake, catalog, layout="keyed")
     assert sorted(lake.read("dim_artist").collect(), key=str) == sorted(star.dim_artist(catalog).collect(), key=str)
@@ -69,8 +77,7 @@ def test_keyed_values_round_trip(spark):
 @pytest.mark.parametrize("bad", ["", "n" * 300])
 def test_keyed_rejects_unstorable_values(spark, bad):
     # made-up catalog row with a name that cannot be a directory name
-    rows = [("AR1", None, "x", None, bad, 100.0, 1, "SO1", "Alpha", 2001, "p")]
-    catalog = spark.createDataFrame(rows, schemas.SONG_RECORDS)
+    catalog = _catalog(spark, [("AR1", bad, 100.0, "SO1", "Alpha", 2001)])
     lake = Lake(spark, _fresh_root())
     with pytest.raises(PartitionValueError, match="dim_artist"):
         build.load_catalog_dimensions(lake, catalog, layout="keyed")

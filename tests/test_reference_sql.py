@@ -7,7 +7,14 @@ from importlib import import_module, resources
 import pytest
 from oracle import assert_same_rows
 
-JOB_MODULES = ["tempolake.jobs.star", "tempolake.jobs.analytics", "tempolake.jobs.deliveries", "tempolake.jobs.lake"]
+JOB_MODULES = [
+    "tempolake.jobs.star",
+    "tempolake.jobs.analytics",
+    "tempolake.jobs.deliveries",
+    "tempolake.jobs.lake",
+    "tempolake.jobs.primitives",
+    "tempolake.jobs.estimates",
+]
 
 
 def _jobs():
