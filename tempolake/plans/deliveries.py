@@ -201,10 +201,14 @@ def quarantined_files(files: DataFrame) -> DataFrame:
     return keep_rows(validate_catalog_files(files, keep_body=True), F.col("status") != "ok")
 
 
-def winning_records(files: DataFrame) -> DataFrame:
-    """Records of ok files; per song_id only those from its latest file (arrival, then path)."""
+def ok_records(files: DataFrame) -> DataFrame:
+    """Typed records of the files whose status is ``'ok'`` (each has a song id)."""
     recs = keep_rows(parse_catalog_files(files, with_status=True), F.col("status") == "ok").drop("status")
-    recs = recs.where(F.col("song_id").isNotNull())
+    return recs.where(F.col("song_id").isNotNull())
+
+
+def latest_records(recs: DataFrame) -> DataFrame:
+    """Per song id, only the records of its latest file (largest arrival, then path)."""
     latest = recs.groupBy(F.col("song_id").alias("_sid")).agg(
         F.max(F.struct("arrived_at", "src_path")).alias("_win")
     )
@@ -218,15 +222,24 @@ def winning_records(files: DataFrame) -> DataFrame:
     return won.select(*PARSED_CATALOG_COLUMNS)
 
 
-def merged_catalog(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """The catalog after a delivery: winning records replace every record of their song ids."""
-    won = winning_records(files)
+def winning_records(files: DataFrame) -> DataFrame:
+    """Records of ok files; per song_id only those from its latest file (arrival, then path)."""
+    return latest_records(ok_records(files))
+
+
+def merge_records(catalog: DataFrame, won: DataFrame) -> DataFrame:
+    """The catalog with every record of the winning records' song ids replaced by them."""
     ids = won.select(F.col("song_id").alias("_sid")).distinct()
     kept = catalog.join(ids, F.col("song_id") == F.col("_sid"), "left_anti")
     delivered = won.select(*[f.name for f in schemas.SONG_RECORDS.fields])
     return kept.select(*[f.name for f in schemas.SONG_RECORDS.fields]).unionByName(delivered)
 
 
+def merged_catalog(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalog after a delivery: winning records replace every record of their song ids."""
+    return merge_records(catalog, winning_records(files))
+
+
 def catalog_delivery_diff(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Each delivered song id as new, changed or unchanged against the current catalog."""
     won = winning_records(files)
