@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions import timeparts as tp
 from tempolake.functions.text import norm
 from tempolake.operators.sketches import approx_distinct, approx_quantiles
 from tempolake.plans import activity, reports
+from tempolake.session import shared_dir
 
 
 def _known(c: str) -> F.Column:
@@ -38,10 +39,15 @@ def approx_top_artists(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts are exact: the per-artist aggregation combines map-side, so the
     shuffle carries one row per artist per task, and an exact share meets any
-    error bound.  The total comes from a window over the per-artist rows.
+    error bound.  The per-artist counts are checkpointed once; their total is
+    a single number read back to compute shares.
     """
-    per = fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_n"))
-    share = per.withColumn("share_est", F.col("_n") / F.sum("_n").over(Window.partitionBy()))
+    shared_dir(fact.sparkSession)
+    per = fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = per.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return per.select("artist_id", F.lit(0.0).alias("share_est")).where(F.lit(False))
+    share = per.withColumn("share_est", F.col("_n") / F.lit(float(total)))
     return share.where(F.col("share_est") >= min_share).select("artist_id", "share_est")
 
 

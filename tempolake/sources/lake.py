@@ -80,6 +80,22 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def _partition_fingerprints(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
+    """Per partition value: row count and two order-free hash sums of its rows.
+
+    Two versions of a partition with equal fingerprints hold the same
+    multiset of rows (up to a hash collision); the aggregate combines
+    map-side, unlike a row-by-row comparison of the two versions.
+    """
+    row = [F.col(c) for c in df.columns]
+    fp = F.struct(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*row).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*row).cast("decimal(38,0)")).alias("h2"),
+    )
+    return df.groupBy(*[F.col(c).alias(f"{prefix}{c}") for c in cols]).agg(fp.alias(f"{prefix}fp"))
+
+
 def check_partition_values(df: DataFrame, table: str, cols: Sequence[str]) -> None:
     """Fail, naming the table and a value, when a string partition value would not round-trip.
 
@@ -199,8 +215,17 @@ class Lake:
         schema = schemas.TABLE_SCHEMAS.get(table)
         if schema is not None:
             new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        old = self.read(table)
-        changed = old.exceptAll(new).select(*cols).unionByName(new.exceptAll(old).select(*cols)).distinct()
+        old = _partition_fingerprints(self.read(table), cols, "_o_")
+        fresh = _partition_fingerprints(new, cols, "_n_")
+        on = None
+        for c in cols:
+            e = F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}"))
+            on = e if on is None else on & e
+        changed = (
+            old.join(fresh, on, "full")
+            .where(~F.col("_o_fp").eqNullSafe(F.col("_n_fp")))
+            .select(*[F.coalesce(F.col(f"_o_{c}"), F.col(f"_n_{c}")).alias(c) for c in cols])
+        )
         values = [tuple(r) for r in changed.collect()]
         if not values:
             return []
