@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with the DuckDB SQL of a query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -19,11 +19,11 @@ def data_root() -> str:
     return root
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("tempolake.plans").joinpath(f"{name}.sql").read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return resources.files("tempolake.plans").joinpath(f"{name}.sql").is_file()
 
 

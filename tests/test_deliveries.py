@@ -8,7 +8,7 @@ import brute
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from oracle import assert_rows_equal, duckdb_rows_over, reference_sql
+from expected import assert_rows_equal, duckdb_rows_over, expected_sql
 
 from tempolake.jobs import deliveries as jobs
 
@@ -163,20 +163,20 @@ def test_catalog_delivery_diff(spark, request, which):
 @pytest.mark.parametrize("which", DIRS)
 def test_upsert_catalog_delivery(spark, request, which):
     d = request.getfixturevalue(which)
-    _, expected = duckdb_rows_over({"song_records": _merged_catalog(d)}, reference_sql("dim_song"))
+    _, expected = duckdb_rows_over({"song_records": _merged_catalog(d)}, expected_sql("dim_song"))
     assert_rows_equal(jobs.upsert_catalog_delivery(spark, d), expected)
 
 
 def test_refresh_fact_after_catalog_upsert(spark, small_dir):
     frames = {"song_records": _merged_catalog(small_dir), "listen_events": os.path.join(small_dir, "listen_events.parquet")}
-    _, expected = duckdb_rows_over(frames, reference_sql("fact_songplay"))
+    _, expected = duckdb_rows_over(frames, expected_sql("fact_songplay"))
     assert_rows_equal(jobs.refresh_fact_after_catalog_upsert(spark, small_dir), expected)
 
 
 @pytest.mark.parametrize("which", DIRS)
 def test_refresh_dim_user(spark, request, which):
     d = request.getfixturevalue(which)
-    _, expected = duckdb_rows_over({"listen_events": _log_with_delivery(d)}, reference_sql("dim_user"))
+    _, expected = duckdb_rows_over({"listen_events": _log_with_delivery(d)}, expected_sql("dim_user"))
     assert_rows_equal(jobs.refresh_dim_user(spark, d), expected)
 
 
@@ -184,13 +184,13 @@ def test_refresh_dim_user(spark, request, which):
 def test_ingest_log_delivery(spark, request, which):
     d = request.getfixturevalue(which)
     frames = {"listen_events": _log_with_delivery(d), "song_records": os.path.join(d, "song_records.parquet")}
-    _, expected = duckdb_rows_over(frames, reference_sql("fact_songplay"))
+    _, expected = duckdb_rows_over(frames, expected_sql("fact_songplay"))
     assert_rows_equal(jobs.ingest_log_delivery(spark, d), expected)
 
 
 def test_merge_fact_months(spark, small_dir):
     cat = os.path.join(small_dir, "song_records.parquet")
-    per_month = "SELECT year, month, COUNT(*) AS n FROM (" + reference_sql("fact_songplay").split("-- ", 1)[1].split("\n", 1)[1] + ") GROUP BY year, month"
+    per_month = "SELECT year, month, COUNT(*) AS n FROM (" + expected_sql("fact_songplay").split("-- ", 1)[1].split("\n", 1)[1] + ") GROUP BY year, month"
     _, new = duckdb_rows_over({"listen_events": _log_with_delivery(small_dir), "song_records": cat}, per_month)
     _, old = duckdb_rows_over({"listen_events": os.path.join(small_dir, "listen_events.parquet"), "song_records": cat}, per_month)
     old_n = {(y, m): n for y, m, n in old}

@@ -1,11 +1,11 @@
-"""Every job that has reference SQL returns exactly the rows DuckDB computes."""
+"""Every job with a DuckDB SQL file returns exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 
 from importlib import import_module, resources
 
 import pytest
-from oracle import assert_same_rows
+from expected import assert_same_rows
 
 JOB_MODULES = [
     "tempolake.jobs.star",

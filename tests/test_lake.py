@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from oracle import assert_same_rows, duckdb_rows, reference_sql
+from expected import assert_same_rows, duckdb_rows, expected_sql
 
 from tempolake import schemas
 from tempolake.jobs import lake as jobs
@@ -22,7 +22,7 @@ def _fresh_root() -> str:
 
 
 def _expected_count(data_dir, table):
-    _, rows = duckdb_rows(data_dir, f"SELECT COUNT(*) FROM ({reference_sql(table).split(chr(10), 1)[1]})")
+    _, rows = duckdb_rows(data_dir, f"SELECT COUNT(*) FROM ({expected_sql(table).split(chr(10), 1)[1]})")
     return rows[0][0]
 
 
@@ -36,7 +36,7 @@ def test_rebuild_round_trip(spark, small_dir, layout):
         assert counts[t] == _expected_count(small_dir, t)
         df = lake.read(t)
         assert df.schema == schemas.TABLE_SCHEMAS[t]
-        assert_same_rows(df, small_dir, reference_sql(t))
+        assert_same_rows(df, small_dir, expected_sql(t))
         parts = lake.manifest(t)["partition_by"]
         assert parts == schemas.LAYOUTS[layout][t]
 
@@ -48,7 +48,7 @@ def test_rerun_replaces_stale_partitions(spark, small_dir, odd_dir):
     lake = Lake(spark, root)
     for t in TABLES:
         assert counts[t] == _expected_count(small_dir, t)
-        assert_same_rows(lake.read(t), small_dir, reference_sql(t))
+        assert_same_rows(lake.read(t), small_dir, expected_sql(t))
 
 
 def _catalog(spark, rows):
@@ -98,14 +98,14 @@ def test_user_ids_stay_strings(spark):
 
 
 def test_read_back_fact_and_overwrite(spark, small_dir):
-    assert_same_rows(jobs.read_back_fact(spark, small_dir, _fresh_root()), small_dir, reference_sql("fact_songplay"))
-    body = reference_sql("fact_songplay").split("\n", 1)[1]
+    assert_same_rows(jobs.read_back_fact(spark, small_dir, _fresh_root()), small_dir, expected_sql("fact_songplay"))
+    body = expected_sql("fact_songplay").split("\n", 1)[1]
     sql = f"SELECT * FROM ({body}) WHERE year = 2018 AND month = 12"
     assert_same_rows(jobs.overwrite_partitioned_table(spark, small_dir, _fresh_root()), small_dir, sql)
 
 
 def test_top_users_report_csv(spark, small_dir):
-    assert_same_rows(jobs.top_users_report(spark, small_dir, _fresh_root()), small_dir, reference_sql("top_users"))
+    assert_same_rows(jobs.top_users_report(spark, small_dir, _fresh_root()), small_dir, expected_sql("top_users"))
 
 
 def test_resume_after_stop(spark, small_dir):

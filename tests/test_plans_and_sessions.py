@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same_rows, reference_sql
+from expected import assert_same_rows, expected_sql
 
 from tempolake.jobs import analytics, star
 
@@ -55,7 +55,7 @@ def test_results_ignore_session_zone_and_ansi(spark, small_dir, zone, ansi):
             ("weekly_retention_cohorts", analytics.weekly_retention_cohorts),
             ("fact_songplay", star.fact_songplay),
         ]:
-            assert_same_rows(job(spark, small_dir), small_dir, reference_sql(name))
+            assert_same_rows(job(spark, small_dir), small_dir, expected_sql(name))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_zone)
         spark.conf.set("spark.sql.ansi.enabled", old_ansi)
