@@ -296,24 +296,6 @@ def fact_additions(log: DataFrame, lines: DataFrame, songs: DataFrame, artists:
     return star.fact_from_events(new_play_keys(log, lines), star.artist_lookup(artists), star.song_lookup(songs))
 
 
-def ingested_fact(log: DataFrame, lines: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The fact after ingesting a delivery: the stored fact plus its additions."""
-    return star.fact_songplay(log, songs, artists).unionByName(fact_additions(log, lines, songs, artists))
-
-
-def month_changes(old_fact: DataFrame, additions: DataFrame) -> DataFrame:
-    """Per month of the new fact: its row count and whether the delivery changed it."""
-    old = old_fact.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_old"))
-    add = additions.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_add"))
-    both = old.join(add, ["year", "month"], "full")
-    return both.select(
-        "year",
-        "month",
-        (F.coalesce("_old", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("fact_rows"),
-        (F.coalesce("_add", F.lit(0)) > 0).alias("rewritten"),
-    )
-
-
 def delivery_overlap_report(log: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, ok lines, ok lines the log already holds, and new ones."""
     parsed = parse_log_lines(lines, with_status=True)

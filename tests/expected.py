@@ -23,10 +23,6 @@ def expected_sql(name: str) -> str:
     return resources.files("tempolake.plans").joinpath(f"{name}.sql").read_text()
 
 
-def has_expected_sql(name: str) -> bool:
-    return resources.files("tempolake.plans").joinpath(f"{name}.sql").is_file()
-
-
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
