@@ -92,3 +92,16 @@ def test_similar_listeners(spark, small_dir):
     got = {(r.user_a, r.user_b): r.jaccard_est for r in jobs.similar_listeners(spark, small_dir).collect()}
     assert {p for p, j in jac.items() if j >= 0.5} <= set(got)
     assert all(a < b and jac[(a, b)] >= 0.2 and abs(j - jac[(a, b)]) <= 0.1 for (a, b), j in got.items())
+
+
+def test_similar_pairs_with_split_buckets(spark):
+    from tempolake.operators.similarity import similar_pairs
+
+    # made-up sets: thirty keys with one identical set, thirty with scattered sets
+    rows = [(f"same{i:02d}", f"a{j}") for i in range(30) for j in range(12)]
+    rows += [(f"rand{i:02d}", f"b{(i * 7 + j * 13) % 400}") for i in range(30) for j in range(12)]
+    sets = spark.createDataFrame(rows, "key string, item string").distinct()
+    got = {(r.key_a, r.key_b): r.jaccard for r in similar_pairs(sets, 0.5, max_bucket=5).collect()}
+    same = {(f"same{i:02d}", f"same{j:02d}") for i in range(30) for j in range(i + 1, 30)}
+    assert same <= set(got)
+    assert all(j >= 0.5 for j in got.values())
