@@ -97,10 +97,12 @@ def _ingest(spark: SparkSession, data_dir: str, root: str) -> tuple[Lake, DataFr
     feeds = Feeds(spark, data_dir)
     build.rebuild_lake(lake, feeds.catalog, feeds.log)
     old = lake.read("fact_songplay")
-    lines = feeds.log_lines
-
-    deliveries.quarantined_lines(lines).write.mode("overwrite").parquet(f"{root}/_quarantine/log_lines")
-    added = deliveries.fact_additions(feeds.log, lines, lake.read("dim_song"), lake.read("dim_artist"))
+    # one parse of the delivery: verdicts, quarantine and events all come from it
+    deliveries.checked_lines(feeds.log_lines).write.mode("overwrite").parquet(f"{root}/_staging/checked_lines")
+    checked = spark.read.parquet(f"{root}/_staging/checked_lines")
+    deliveries.quarantine_of(checked).write.mode("overwrite").parquet(f"{root}/_quarantine/log_lines")
+    events = deliveries.events_of(checked)
+    added = deliveries.fact_additions(feeds.log, events, lake.read("dim_song"), lake.read("dim_artist"))
     # stage the additions once: the months they touch are rewritten from the stored rows plus these
     staged_added = f"{root}/_staging/fact_additions"
     added.write.mode("overwrite").parquet(staged_added)
@@ -112,10 +114,10 @@ def _ingest(spark: SparkSession, data_dir: str, root: str) -> tuple[Lake, DataFr
     old.groupBy("year", "month").count().write.mode("overwrite").parquet(f"{root}/_staging/old_counts")
     lake.overwrite_partitions("fact_songplay", spark.read.parquet(staged))
 
-    combined = deliveries.log_with_delivery(feeds.log, lines)
+    combined = deliveries.log_with_events(feeds.log, events)
     lake.write("dim_user", star.dim_user(combined))
     lake.write("dim_time", star.dim_time(combined), ["year", "month"])
-    lines.select("src_path").distinct().write.mode("overwrite").parquet(f"{root}/_loaded_files")
+    checked.select("src_path").distinct().write.mode("overwrite").parquet(f"{root}/_loaded_files")
     return lake, spark.read.parquet(f"{root}/_staging/old_counts"), added
 
 

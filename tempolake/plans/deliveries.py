@@ -80,6 +80,29 @@ def parse_log_lines(lines: DataFrame, with_status: bool = False) -> DataFrame:
     return d.select(*cols)
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its status, its text and its typed fields, from one parse.
+
+    Jobs that need the verdicts, the quarantine and the events of one
+    delivery store this once and read the parts from it.
+    """
+    d = _line_doc(lines)
+    typed = [jv.typed_from(f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
+    return d.select("src_path", "line_no", "arrived_at", "line", _line_status().alias("line_status"), *typed)
+
+
+def events_of(checked: DataFrame) -> DataFrame:
+    """Typed events of the ``'ok'`` lines of ``checked_lines``, with file, line number and arrival."""
+    ok = keep_rows(checked, F.col("line_status") == "ok")
+    return ok.select("src_path", "line_no", *schemas.EVENT_COLUMNS, "arrived_at")
+
+
+def quarantine_of(checked: DataFrame) -> DataFrame:
+    """Rejected lines of ``checked_lines`` with their status and original text."""
+    bad = keep_rows(checked, F.col("line_status") != "ok")
+    return bad.select("src_path", "line_no", F.col("line_status").alias("status"), "arrived_at", "line")
+
+
 def delivery_events(lines: DataFrame) -> DataFrame:
     """Typed events of the ``'ok'`` lines, with their file, line number and arrival."""
     parsed = parse_log_lines(lines, with_status=True)
@@ -270,10 +293,14 @@ def catalog_delivery_diff(catalog: DataFrame, files: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- log ingestion
 
 
+def log_with_events(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The log together with delivered events, as log rows."""
+    return log.select(*schemas.EVENT_COLUMNS, "src_path").unionByName(events.select(*schemas.EVENT_COLUMNS, "src_path"))
+
+
 def log_with_delivery(log: DataFrame, lines: DataFrame) -> DataFrame:
     """The log together with the ok events of a delivery, as log rows."""
-    events = delivery_events(lines).select(*schemas.EVENT_COLUMNS, "src_path")
-    return log.select(*schemas.EVENT_COLUMNS, "src_path").unionByName(events)
+    return log_with_events(log, delivery_events(lines))
 
 
 def _null_safe_match(left: str, right: str, cols: list[str]) -> Column:
@@ -284,16 +311,16 @@ def _null_safe_match(left: str, right: str, cols: list[str]) -> Column:
     return cond
 
 
-def new_play_keys(log: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct play keys of the delivery that the log does not hold yet."""
-    delivered = star.distinct_plays(delivery_events(lines))
+def new_play_keys(log: DataFrame, events: DataFrame) -> DataFrame:
+    """Distinct play keys of delivered events that the log does not hold yet."""
+    delivered = star.distinct_plays(events)
     loaded = star.distinct_plays(log)
     return delivered.alias("d").join(loaded.alias("l"), _null_safe_match("d", "l", schemas.PLAY_KEY), "left_anti")
 
 
-def fact_additions(log: DataFrame, lines: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Fact rows the delivery adds: only plays not already loaded, each once."""
-    return star.fact_from_events(new_play_keys(log, lines), star.artist_lookup(artists), star.song_lookup(songs))
+def fact_additions(log: DataFrame, events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Fact rows delivered events add: only plays not already loaded, each once."""
+    return star.fact_from_events(new_play_keys(log, events), star.artist_lookup(artists), star.song_lookup(songs))
 
 
 def delivery_overlap_report(log: DataFrame, lines: DataFrame) -> DataFrame:
