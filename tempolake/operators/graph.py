@@ -15,34 +15,42 @@ from pyspark.sql import functions as F
 from tempolake.session import shared_dir
 
 
-def min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components labelled by their smallest node id.
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected), ``nodes``
-    a string column ``node``.  Returns ``node, component``.  Rounds run until
-    no label changes; ``max_rounds`` only guards against a bug, since every
-    round lowers at least one label.
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Connected components, each labelled by its smallest node.
+
+    ``edges`` has ``src`` and ``dst`` of one orderable type, undirected; edges with a
+    null end and loops are left out.  Returns ``node, component`` for every node
+    of an edge.
+
+    Each round hangs the larger neighbours of a node on its smallest neighbour, then
+    the smaller ones, so the number of rounds grows with the logarithm of the
+    longest chain.  Edges only ever get fewer.  The rounds end when one changes no
+    edge; stopping before that would give wrong labels, so it is an error.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)  # makes sure checkpoints go to the shared folder
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    shared_dir(edges.sparkSession)  # makes sure checkpoints go to the shared folder
+    ends = (F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = edges.where(F.col("src") != F.col("dst")).select(*ends).distinct().checkpoint()
+    before = None
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        both = _both_ways(links)
+        nearest = both.groupBy("u").agg(F.min("v").alias("_m"))
+        larger = both.join(nearest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("_m", "u").alias("v"))
+        larger = larger.distinct()
+        nearest = larger.groupBy("u").agg(F.min("v").alias("_m"))
+        smaller = larger.join(nearest, "u").select(F.explode(F.array(F.struct("u", F.col("_m").alias("v")), F.struct(F.col("v").alias("u"), F.col("_m").alias("v")))).alias("e"))
+        links = smaller.select("e.u", "e.v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+        after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
+    stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
 def pagerank(
@@ -89,4 +97,6 @@ def pagerank(
         dangling_mass = stats["dangling"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     return ranks.select("node", "rank")
