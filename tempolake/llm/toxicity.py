@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.llm.texts import fold, lower_words_of, whole_text
@@ -84,7 +84,13 @@ def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
         slope = slope + 1e-4 * np.r_[w[:-1], 0]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         w = w - pace * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.999**t)) + 1e-8)
-    return w[:-1], float(w[-1])
+    # the mean score of unlabelled text must be the prior; few examples leave the bias off that
+    strength, low, high = x[1][:, :-1] @ w[:-1], -50.0, 50.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        over = (1 / (1 + np.exp(-np.clip(strength + middle, -50, 50)))).mean() > prior
+        low, high = (low, middle) if over else (middle, high)
+    return w[:-1], low
 
 
 def train_toxicity(
@@ -128,18 +134,23 @@ def train_toxicity(
     return ToxicityModel(dict(zip(codes.tolist(), weights.tolist(), strict=True)), bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, cut: float = 0.3) -> DataFrame:
-    """All columns of ``docs`` and ``score, predicted`` (replacing columns of these names), for every row."""
+def toxicity(model: ToxicityModel) -> Column:
+    """The score of column ``text``, 0 to 1; null and empty texts get that of a text without known words."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score(whole_text())).withColumn("predicted", (F.col("score") >= cut).cast("int"))
+    return score(whole_text())
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
+def clean(docs: DataFrame, model: ToxicityModel, cut: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``cut``, with the same columns."""
+    return docs.where(toxicity(model) < cut)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out_fold: int = 2, cut: float = 0.3) -> DataFrame:
     """Score every document with a model that never saw the held-out fold."""
     model = train_toxicity(docs, labels, folds, held_out_fold)
-    scored = score_toxicity(docs.select("doc_id", "text"), model)
-    return scored.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), "score", "predicted")
+    held_out = (fold("doc_id", folds) == held_out_fold).alias("held_out")
+    return docs.select("doc_id", held_out, toxicity(model).alias("score")).withColumn("predicted", (F.col("score") >= cut).cast("int"))
