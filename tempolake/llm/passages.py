@@ -150,7 +150,8 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
     keyed = _keyed(docs)
     rows = keyed.mapInPandas(_stretch_rows(length), "doc long, tie short, at int, n short, seed long, mixed long")
     every = stored(rows, "passages-stretches")
-    again = every.groupBy("seed").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("seed")
+    # written first, these lists leave the join free to split a seed that very many rows share
+    again = stored(every.groupBy("seed").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("seed"), "passages-again")
     met = stored(every.join(again, "seed", "left_semi"), "passages-met")
 
     where = F.struct("doc", "tie", "at")
@@ -160,12 +161,13 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
     copies = copies.select("doc", "tie", "at", (F.col("at") + F.col("n") + length - 1).alias("end"))
 
     differing = first.groupBy("seed").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("seed")
+    differing = stored(differing, "passages-differing")
     open_ends = first.join(differing, "seed", "left_semi").select("first.*", "n")
     by_doc = open_ends.groupBy("doc", "tie").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
     windows = keyed.join(by_doc, ["doc", "tie"]).mapInPandas(_window_rows(length), "doc long, tie short, at int, window long")
     windows = stored(windows, "passages-windows")
     earliest = windows.groupBy("window").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    single = windows.join(earliest, "window").where(where != F.col("first"))
+    single = windows.join(stored(earliest, "passages-earliest"), "window").where(where != F.col("first"))
     return copies.unionByName(single.select("doc", "tie", "at", (F.col("at") + length).alias("end")))
 
 

@@ -96,7 +96,7 @@ def likeness(left: str, right: str, widths: tuple[int, ...] = WIDTHS) -> Column:
     )
 
 
-def with_next_text(docs: DataFrame, rows_per_part: int = 4096) -> DataFrame:
+def with_next_text(docs: DataFrame, rows_per_part: int = 1024) -> DataFrame:
     """``doc_id, text, next_text``: beside each text, that of the next smaller ``doc_id``; after the smallest comes the largest.
 
     Rows of one id are ordered by text, and null ids come last.  Ids are cut into ranges of equal width,
