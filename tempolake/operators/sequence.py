@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tempolake.session import stored
+
 _CHUNK = "_chunk"
 
 
@@ -31,10 +33,14 @@ def _order_cols(order: Sequence[str], descending: bool) -> list[Column]:
 
 
 def _chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, n: int | None) -> DataFrame:
-    """Range-partition by (keys, order) into ``n`` chunks and tag rows with their chunk."""
+    """Range-partition by (keys, order) into ``n`` chunks and store the rows with their chunk.
+
+    Range boundaries come from a sample, so a second evaluation may draw others.  The scan
+    and the table of chunk ends must agree on the chunks, so both read this one copy.
+    """
     parts = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + _order_cols(order, descending)
-    return df.repartitionByRange(parts, *sort).withColumn(_CHUNK, F.spark_partition_id())
+    return stored(df.repartitionByRange(parts, *sort).withColumn(_CHUNK, F.spark_partition_id()), "ordered-scan")
 
 
 def _packed(order: Sequence[str], values: Sequence[str]) -> Column:

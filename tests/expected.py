@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 from importlib import resources
 
 import duckdb
@@ -68,8 +69,7 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
     assert list(spark_df.columns) == cols, f"columns {spark_df.columns} != {cols}"
     a, b = normalized(got), normalized(expected)
     if a != b:
-        missing = [r for r in b if r not in set(a)][:5]
-        extra = [r for r in a if r not in set(b)][:5]
+        missing, extra = (list((Counter(x) - Counter(y)).elements())[:5] for x, y in ((b, a), (a, b)))
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; missing {missing}; extra {extra}")
     return len(a)
 
@@ -94,7 +94,6 @@ def assert_rows_equal(spark_df, expected_rows, columns=None) -> int:
         assert list(spark_df.columns) == list(columns), f"columns {spark_df.columns} != {columns}"
     a, b = normalized(got), normalized(expected_rows)
     if a != b:
-        missing = [r for r in b if r not in set(a)][:5]
-        extra = [r for r in a if r not in set(b)][:5]
+        missing, extra = (list((Counter(x) - Counter(y)).elements())[:5] for x, y in ((b, a), (a, b)))
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; missing {missing}; extra {extra}")
     return len(a)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from expected import assert_same_rows, expected_sql
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tempolake.operators.sequence import with_forward_fill, with_previous, with_row_number
@@ -42,3 +43,18 @@ def test_one_key_over_many_chunks(spark):
         assert filled[i] == last
     numbered = with_row_number(df.withColumn("pos", F.col("pos")), ["key"], ["pos"], n=32).collect()
     assert all(r.rank == r.pos + 1 for r in numbered)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_more_rows_than_the_range_sample(spark, reuse):
+    # made-up sequence, long enough for boundaries to come from a sample
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(200_000).select((F.col("id") % 3).alias("key"), (F.col("id") * 7919 % 200_003).alias("pos"))
+        plain = Window.partitionBy("key").orderBy("pos")
+        numbered = with_row_number(df, ["key"], ["pos"], n=40).withColumn("_plain", F.row_number().over(plain))
+        assert numbered.where("rank IS NULL OR rank <> _plain").count() == 0
+        prev = with_previous(df, ["key"], ["pos"], ["pos"], n=40).withColumn("_plain", F.lag("pos").over(plain))
+        assert prev.where("NOT prev_pos <=> _plain").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
