@@ -38,10 +38,11 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to users, picking each column from its side where names clash."""
     feeds, songs, artists = _star(spark, data_dir)
-    fact = star.fact_songplay(feeds.log, songs, artists).alias("sp")
-    users = star.dim_user(feeds.log).alias("u")
-    joined = fact.join(users, F.col("sp.user_id") == F.col("u.user_id"), "inner")
-    return joined.select("u.first_name", "u.last_name", "sp.user_id", "sp.session_id", "sp.level", "u.level")
+    fact, users = star.fact_songplay(feeds.log, songs, artists), star.dim_user(feeds.log)
+    joined = fact.join(users, fact["user_id"] == users["user_id"])
+    return joined.select(
+        users["first_name"], users["last_name"], fact["user_id"], fact["session_id"], fact["level"], users["level"].alias("user_level")
+    )
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
