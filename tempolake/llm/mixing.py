@@ -20,7 +20,14 @@ from tempolake.llm.texts import whole_text
 PARTS = 1024
 
 
-def turns(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.7, cycle: int = 1000) -> DataFrame:
+def _size(chars: Column | None) -> Column:
+    """Characters of a row, and one more so that empty texts take a place, too."""
+    return (F.char_length(whole_text()) if chars is None else chars) + 1
+
+
+def turns(
+    docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.7, cycle: int = 1000, chars: Column | None = None
+) -> DataFrame:
     """``source, quota, turns``: the slots of each source in one cycle, in order.
 
     Without ``weights`` a source weighs its characters to the ``power``; with them,
@@ -28,7 +35,7 @@ def turns(docs: DataFrame, weights: dict[str, float] | None = None, power: float
     source has one slot at least, so there may be ``cycle`` sources at most; more
     are an error.  A null source is a source of its own.
     """
-    sizes = docs.groupBy("source").agg(F.sum(F.char_length(whole_text()) + 1).cast("double").alias("chars"))
+    sizes = docs.groupBy("source").agg(F.sum(_size(chars)).cast("double").alias("chars"))
     if weights is None:
         weight: Column = F.pow("chars", F.lit(power))
     else:
@@ -62,17 +69,24 @@ def turns(docs: DataFrame, weights: dict[str, float] | None = None, power: float
     )
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.7, cycle: int = 1000, block_chars: int = 65_536) -> DataFrame:
+def mixed(
+    docs: DataFrame,
+    weights: dict[str, float] | None = None,
+    power: float = 0.7,
+    cycle: int = 1000,
+    block_chars: int = 65_536,
+    chars: Column | None = None,
+) -> DataFrame:
     """All rows and columns of ``docs`` with ``_block``, ``_slot`` and ``_place``; sort by the last two for the mixed order.
 
     Documents of a source stand in the order of a hash of their id.  A document
     belongs to the block in which it starts, so one longer than a block leaves the
-    next ones to itself.  Every row is there once.  When a source has run out, its slots stay empty
+    next ones to itself.  Every row is there once.  ``chars`` gives the length of a text; without it, ``text`` is measured.  When a source has run out, its slots stay empty
     and the others go on in the same proportion to each other.
     """
-    order = turns(docs, weights, power, cycle)
+    order = turns(docs, weights, power, cycle, chars)
     mix = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-    keyed = docs.withColumns({"_mix": mix, "_part": F.pmod(mix, F.lit(PARTS)), "_chars": F.char_length(whole_text()) + 1})
+    keyed = docs.withColumns({"_mix": mix, "_part": F.pmod(mix, F.lit(PARTS)), "_chars": _size(chars)})
     own = Window.partitionBy("source", "_part").orderBy("_mix", "doc_id", "_chars").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sums = keyed.groupBy("source", "_part").agg(F.sum("_chars").alias("_sum"))
@@ -89,6 +103,6 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, power: float
 
 def mixed_order(docs: DataFrame) -> DataFrame:
     """``doc_id, source, n_chars, block, slot, place`` of every row; ``slot`` then ``place`` give the mixed order."""
-    rows = docs.select("doc_id", "source", "text")
-    placed = mixed(rows.select("doc_id", "source", F.char_length(whole_text()).alias("n_chars"), F.lit(None).cast("string").alias("text")))
+    sizes = docs.select("doc_id", "source", F.char_length(whole_text()).cast("long").alias("n_chars"))
+    placed = mixed(sizes, chars=F.col("n_chars"))
     return placed.select("doc_id", "source", "n_chars", F.col("_block").alias("block"), F.col("_slot").alias("slot"), F.col("_place").alias("place"))

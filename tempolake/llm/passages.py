@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.llm.texts import chunks, stored, whole_text, words_of
+from tempolake.llm.texts import chunks, whole_text, words_of
+from tempolake.session import stored
 
 SEED_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.llm.texts import lower_words_of, stored, whole_text
+from tempolake.llm.texts import lower_words_of, whole_text
 from tempolake.operators.graph import connected_components
+from tempolake.session import stored
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 

@@ -1,15 +1,13 @@
-"""What the text operators share: words, label folds and stored intermediate tables."""
+"""What the text operators share: words, label folds and row chunks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tempolake.session import run_dir
-
 #: Row chunks of this many characters keep a Python worker's memory flat under very long texts.
 CHUNK_CHARS = 4_000_000
 
@@ -41,14 +39,3 @@ def chunks(frames: Iterator[pd.DataFrame], column: str = "text", size: int = CHU
             part = frame[column].str.len().fillna(0).cumsum() // size
             for _, rows in frame.groupby(part.to_numpy(), sort=True):
                 yield rows
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder that all executors share, and read it back.
-
-    Later steps start from the files, so a lost executor costs them nothing and
-    several readers see the same rows.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

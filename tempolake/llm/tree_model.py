@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.llm.texts import chunks, fold, lower_words_of, stored, whole_text
+from tempolake.llm.texts import chunks, fold, lower_words_of, whole_text
+from tempolake.session import stored
 
 #: Ends a text; UTF-8 never uses this byte.  Contexts before the first byte consist of it.
 END = 0xFF
@@ -217,7 +218,8 @@ def count_corpus(texts: DataFrame, depth: int) -> DataFrame:
             words = Counter()
             for ws in lists:
                 words.update(ws)
-            yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in words], "run": -1, "n": list(words.values())})
+            if words:
+                yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in words], "run": -1, "n": list(words.values())})
 
     counted = texts.mapInPandas(rows, "word string, run long, n long")
     return stored(counted.groupBy("word", "run").agg(F.sum("n").alias("n")), "tree-counts")
