@@ -263,8 +263,8 @@ def repartition_for_write(spark: SparkSession, data_dir: str, out_root: str | No
 
 def lake_uri_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The artist dimension through a lake addressed by a file-system URI."""
-    root = out_root or run_dir(spark, "uri")
-    uri = root if "://" in root else "file://" + root
-    lake = Lake(spark, uri)
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_root or run_dir(spark, "uri"))
+    # a plain path belongs to the cluster's default file system
+    lake = Lake(spark, path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
     lake.write("dim_artist", star.dim_artist(Feeds(spark, data_dir).catalog))
     return lake.read("dim_artist")

@@ -141,6 +141,8 @@ def rebuild_lake_subset(lake: Lake, catalog: DataFrame, log: DataFrame) -> list[
         if m is not None and m.get("build") != "subset":
             raise ValueError(f"{lake.root} holds a full build ({t}); give the smoke build its own destination")
     cat, lg = subset_inputs(catalog, log)
+    if cat.isEmpty() and lg.isEmpty():
+        raise ValueError(f"no input matches {SUBSET_CATALOG_GLOB} or {SUBSET_LOG_GLOB}")
     songs = star.dim_song(cat)
     artists = star.dim_artist_variants(cat)
     builders = [

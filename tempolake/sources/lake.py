@@ -256,8 +256,12 @@ class Lake:
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write a small result as headerless CSV, replacing earlier content of the folder."""
-    df.coalesce(1).write.mode("overwrite").option("header", "false").csv(path)
+    """Write a small result as headerless CSV, replacing earlier content of the folder.
+
+    Spaces around a value belong to it, so they are written.
+    """
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.coalesce(1).write.mode("overwrite").options(header="false", **spaces).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
