@@ -34,13 +34,16 @@ def is_blank(text: Column | str) -> Column:
 def is_single_object(text: Column | str, doc: Column | None = None) -> Column:
     """True when the text is exactly one JSON object, surrounding white space aside.
 
-    The variant parser accepts trailing text after the first value, so the
-    text is also wrapped in brackets: exactly one JSON value must result.
+    The variant parser accepts trailing text after the first value, so the text is
+    also put into an array, alone and before one more value: the array must have
+    one element and then two.  Text that closes the array itself gives equal counts.
     ``doc`` is the already parsed variant of the text, when there is one.
     """
     t = _c(text)
     object_start = F.regexp_replace(t, r"^\s+", "").startswith("{")
-    one_value = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    one_value = alone & followed
     parsed = F.schema_of_variant(parse(t) if doc is None else doc).startswith("OBJECT")
     return F.coalesce(object_start & one_value & parsed, F.lit(False))
 
@@ -85,30 +88,28 @@ def field_kind(doc: Column, name: str) -> Column:
     return kind(field(doc, name))
 
 
-def typed_field(doc: Column, name: str, dtype: DataType, text_from: tuple[str, ...] = ("string", "integer", "number")) -> Column:
-    """A key's value as ``dtype``; a value of another JSON kind gives null.
+def _number_text(text: Column, name: str, v: Column) -> Column:
+    """A number as it stands in the JSON text (``12.50``, ``1e3``), which its parsed value loses.
 
-    * 64-bit integer fields take only JSON integers.
-    * Double fields take JSON integers and numbers.
-    * String fields take strings and, as their JSON text, values of the kinds
-      in ``text_from``.
+    The first number after the key is taken if it has the parsed value; a nested
+    object may hold the same key.
     """
-    k = field_kind(doc, name)
-    v = field(doc, name)
+    written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == F.try_variant_get(v, "$", "double")
+    return F.when(same, written).otherwise(F.try_variant_get(v, "$", "string"))
+
+
+def _typed(text: Column, name: str, v: Column, k: Column, dtype: DataType, text_from: tuple[str, ...]) -> Column:
     if isinstance(dtype, LongType):
         return F.when(k == "integer", F.try_variant_get(v, "$", "bigint"))
     if isinstance(dtype, DoubleType):
         return F.when(k.isin("integer", "number"), F.try_variant_get(v, "$", "double"))
     if isinstance(dtype, StringType):
-        return F.when(k.isin(*text_from), F.try_variant_get(v, "$", "string"))
+        as_text = F.when(k == "number", _number_text(text, name, v)).otherwise(F.try_variant_get(v, "$", "string"))
+        return F.when(k.isin(*text_from), as_text)
     raise TypeError(f"unsupported field type {dtype}")
 
 
-def typed_fields(doc: Column, schema: StructType, text_from: tuple[str, ...]) -> list[Column]:
-    """All fields of ``schema`` from a variant object, named as the schema."""
-    return [typed_field(doc, f.name, f.dataType, text_from).alias(f.name) for f in schema.fields]
-
-
 def with_fields(df, doc: str, names: list[str], prefix: str = "_f"):
     """Add, per key, its variant value ``<prefix>v_<name>`` and JSON kind ``<prefix>k_<name>``.
 
@@ -120,13 +121,20 @@ def with_fields(df, doc: str, names: list[str], prefix: str = "_f"):
     return values.withColumns({f"{prefix}k_{n}": kind(F.col(f"{prefix}v_{n}")) for n in names})
 
 
-def typed_from(name: str, dtype: DataType, text_from: tuple[str, ...], prefix: str = "_f") -> Column:
-    """``typed_field`` over the columns added by ``with_fields``."""
-    k, v = F.col(f"{prefix}k_{name}"), F.col(f"{prefix}v_{name}")
-    if isinstance(dtype, LongType):
-        return F.when(k == "integer", F.try_variant_get(v, "$", "bigint"))
-    if isinstance(dtype, DoubleType):
-        return F.when(k.isin("integer", "number"), F.try_variant_get(v, "$", "double"))
-    if isinstance(dtype, StringType):
-        return F.when(k.isin(*text_from), F.try_variant_get(v, "$", "string"))
-    raise TypeError(f"unsupported field type {dtype}")
+def typed_from(text: str, name: str, dtype: DataType, text_from: tuple[str, ...], prefix: str = "_f") -> Column:
+    """A key's value as ``dtype``, over the columns added by ``with_fields``; a value of another JSON kind gives null.
+
+    * 64-bit integer fields take only JSON integers.
+    * Double fields take JSON integers and numbers.
+    * String fields take strings and, as they stand in the column ``text``, values
+      of the kinds in ``text_from``.
+    """
+    return _typed(F.col(text), name, F.col(f"{prefix}v_{name}"), F.col(f"{prefix}k_{name}"), dtype, text_from)
+
+
+def typed_fields(text: str, doc: Column, schema: StructType, text_from: tuple[str, ...]) -> list[Column]:
+    """All fields of ``schema`` from a JSON text and its variant, named and typed like ``typed_from``."""
+    return [
+        _typed(F.col(text), f.name, field(doc, f.name), field_kind(doc, f.name), f.dataType, text_from).alias(f.name)
+        for f in schema.fields
+    ]

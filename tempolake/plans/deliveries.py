@@ -73,7 +73,7 @@ def parse_log_lines(lines: DataFrame, with_status: bool = False) -> DataFrame:
     ``with_status`` adds ``arrived_at`` and the validation verdict as ``line_status``.
     """
     d = _line_doc(lines).where(~F.col("_blank"))
-    typed = [jv.typed_from(f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
+    typed = [jv.typed_from("line", f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
     cols = ["src_path", "line_no", *typed]
     if with_status:
         cols += ["arrived_at", _line_status().alias("line_status")]
@@ -87,7 +87,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     delivery store this once and read the parts from it.
     """
     d = _line_doc(lines)
-    typed = [jv.typed_from(f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
+    typed = [jv.typed_from("line", f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
     return d.select("src_path", "line_no", "arrived_at", "line", _line_status().alias("line_status"), *typed)
 
 
@@ -212,7 +212,8 @@ def parse_catalog_files(files: DataFrame, with_status: bool = False) -> DataFram
     recs = d.select(
         "src_path", "arrived_at", *(["status"] if with_status else []), F.explode("_records").alias("_rec")
     ).withColumn("_doc", jv.parse("_rec"))
-    fields = {f.name: c for f, c in zip(schemas.SONG_FIELDS.fields, jv.typed_fields(F.col("_doc"), schemas.SONG_FIELDS, CATALOG_TEXT_KINDS))}
+    typed = jv.typed_fields("_rec", F.col("_doc"), schemas.SONG_FIELDS, CATALOG_TEXT_KINDS)
+    fields = {f.name: c for f, c in zip(schemas.SONG_FIELDS.fields, typed)}
     out = [F.col("src_path"), F.col("arrived_at"), *[fields[c] for c in PARSED_CATALOG_COLUMNS[2:]]]
     if with_status:
         out.append(F.col("status"))

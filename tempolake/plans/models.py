@@ -19,7 +19,7 @@ from tempolake.functions import timeparts as tp
 from tempolake.operators.ranking import top_k_per_group
 from tempolake.plans import activity
 from tempolake.plans.star import known_users
-from tempolake.session import shared_dir
+from tempolake.session import shared_dir, stored
 
 SEED = 7
 
@@ -135,10 +135,13 @@ def cluster_listeners(log: DataFrame, users: DataFrame, k: int = 5) -> DataFrame
 
 
 def _dense_ids(values: DataFrame, col: str, out: str) -> DataFrame:
-    """Consecutive integer ids for the distinct values of a column, assigned without the driver."""
+    """Consecutive integer ids for the distinct values of a column, assigned without the driver.
+
+    The table is stored: the order of distinct values may differ between two evaluations.
+    """
     distinct = values.select(col).distinct()
     indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return indexed.toDF(f"{col} string, {out} int")
+    return stored(indexed.toDF(f"{col} string, {out} int"), f"ids-{out}")
 
 
 def recommend_songs(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10) -> DataFrame:

@@ -77,6 +77,12 @@ EVENT_FIELDS = _struct(
 # The listening log as loaded: one row per logged event, with its daily file.
 LISTEN_EVENTS = _struct(*[(f.name, f.dataType) for f in EVENT_FIELDS.fields], ("src_path", S))
 
+# The log of the newer player, which reports catalog ids.
+PLAYER_EVENTS = _struct(
+    ("sessionId", L), ("itemInSession", L), ("ts", L), ("userId", S), ("level", S), ("page", S),
+    ("song_id", S), ("artist_id", S), ("length", D),
+)
+
 # Raw deliveries: log text lines and whole catalog files.
 LOG_LINES = _struct(("src_path", S), ("line_no", L), ("arrived_at", TimestampNTZType()), ("line", S))
 CATALOG_FILES = _struct(("src_path", S), ("arrived_at", TimestampNTZType()), ("body", S))

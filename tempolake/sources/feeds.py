@@ -80,6 +80,10 @@ class Feeds:
     def log(self) -> DataFrame:
         return self._get("listen_events", schemas.LISTEN_EVENTS)
 
+    @property
+    def player_events(self) -> DataFrame:
+        return self._get("player_events", schemas.PLAYER_EVENTS)
+
     @property
     def log_lines(self) -> DataFrame:
         return self._get("log_lines", schemas.LOG_LINES)

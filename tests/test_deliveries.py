@@ -218,3 +218,18 @@ def test_delivery_overlap_report(spark, small_dir):
                 a[3] += 1
     expected = [(p, t, n, ok, kn, ok - kn) for p, (t, n, ok, kn) in agg.items()]
     assert_rows_equal(jobs.delivery_overlap_report(spark, small_dir), expected)
+
+
+def test_text_after_an_object_and_exact_numbers(spark):
+    from tempolake.plans import deliveries
+
+    # made-up lines: text that closes an array around it, and numbers sent as ids
+    lines = ['{"ts":1}] junk', '{"ts":1}, 0] junk', '{"ts":1}, {"ts":2}', '{"ts":1,"userId":12.50}', '{"ts":1,"userId":12.0}',
+             '{"ts":1,"userId":1e3}', '{"ts":1,"userId":-7}', ' {"ts":1,"userId":true} ', '{"ts":1,"userId":"\\u00e9"}']
+    df = spark.createDataFrame(
+        [("f", i, None, x) for i, x in enumerate(lines)], "src_path string, line_no long, arrived_at timestamp_ntz, line string"
+    )
+    status = [r.status for r in deliveries.validate_log_lines(df).orderBy("line_no").collect()]
+    assert status == ["malformed"] * 3 + ["ok"] * 6
+    ids = [r.userId for r in deliveries.parse_log_lines(df).orderBy("line_no").collect()]
+    assert ids == [None] * 3 + ["12.50", "12.0", "1e3", "-7", "true", "é"]

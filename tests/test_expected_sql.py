@@ -14,6 +14,7 @@ JOB_MODULES = [
     "tempolake.jobs.lake",
     "tempolake.jobs.primitives",
     "tempolake.jobs.estimates",
+    "tempolake.jobs.charts",
 ]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import itertools
 import os
+import random
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,14 +96,39 @@ def test_similar_listeners(spark, small_dir):
     assert all(a < b and jac[(a, b)] >= 0.2 and abs(j - jac[(a, b)]) <= 0.1 for (a, b), j in got.items())
 
 
-def test_similar_pairs_with_split_buckets(spark):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_similar_listeners_at_scale(spark, request, which):
+    d = request.getfixturevalue(which)
+    sets = collections.defaultdict(set)
+    for r in _rows(d, "player_events", ["userId", "page", "artist_id"]):
+        if r["userId"] and r["page"] == "play" and r["artist_id"] is not None:
+            sets[r["userId"]].add(r["artist_id"])
+    big = {u: s for u, s in sets.items() if len(s) >= 5}
+    expected = _brute_pairs(big, 2, 5)
+    rows = jobs.similar_listeners_at_scale(spark, d).collect()
+    assert {(r.user_a, r.user_b): (r.shared, r.jaccard) for r in rows} == {k: (s, s / t) for k, (s, t) in expected.items()}
+    assert len(rows) == len(expected)
+
+
+def _brute_pairs(sets, p, q):
+    found = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        shared, total = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if q * shared >= p * total:
+            found[a, b] = (shared, total)
+    return found
+
+
+@pytest.mark.parametrize("p, q", [(1, 5), (2, 5), (1, 2), (4, 5), (1, 1)])
+def test_similar_pairs_loses_none(spark, p, q):
     from tempolake.operators.similarity import similar_pairs
 
-    # made-up sets: thirty keys with one identical set, thirty with scattered sets
-    rows = [(f"same{i:02d}", f"a{j}") for i in range(30) for j in range(12)]
-    rows += [(f"rand{i:02d}", f"b{(i * 7 + j * 13) % 400}") for i in range(30) for j in range(12)]
-    sets = spark.createDataFrame(rows, "key string, item string").distinct()
-    got = {(r.key_a, r.key_b): r.jaccard for r in similar_pairs(sets, 0.5, max_bucket=5).collect()}
-    same = {(f"same{i:02d}", f"same{j:02d}") for i in range(30) for j in range(i + 1, 30)}
-    assert same <= set(got)
-    assert all(j >= 0.5 for j in got.values())
+    # made-up sets: equal ones, subsets, scattered ones, and one item that every key holds
+    rng = random.Random(p * 10 + q)
+    sets = {f"same{i:02d}": {"all", *(f"a{j}" for j in range(9))} for i in range(30)}
+    sets |= {f"part{i:02d}": {"all", *rng.sample([f"a{j}" for j in range(14)], rng.randint(1, 12))} for i in range(60)}
+    sets |= {f"rand{i:02d}": {"all", *rng.sample([f"b{j}" for j in range(40)], rng.randint(0, 6))} for i in range(60)}
+    rows = spark.createDataFrame([(k, x) for k, s in sets.items() for x in s], "key string, item string")
+    got = similar_pairs(rows, Fraction(p, q)).collect()
+    assert {(r.key_a, r.key_b): (r.shared, r.total) for r in got} == _brute_pairs(sets, p, q)
+    assert len(got) == len({(r.key_a, r.key_b) for r in got})
