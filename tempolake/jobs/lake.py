@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tempolake import schemas
-from tempolake.plans import build, reports, star
-from tempolake.session import run_dir
-from tempolake.sources.feeds import Feeds
+from tempolake.plans import build, deliveries, reports, star
+from tempolake.session import run_dir, stored
+from tempolake.sources.feeds import Feeds, json_texts
 from tempolake.sources.lake import Lake, input_fingerprint, read_csv_report, write_csv_report
 
 
@@ -31,6 +31,19 @@ def rebuild_lake(spark: SparkSession, data_dir: str, out_root: str | None = None
     return lake.row_counts(tables)
 
 
+def build_lake_from_json(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+    """Build the five tables from the raw JSON file trees; returns the fact as read back.
+
+    Each file is parsed once.  Unreadable files and lines add nothing to the tables.
+    """
+    files, lines = json_texts(spark, input_root)
+    catalog = stored(deliveries.parse_catalog_files(files), "json-catalog")
+    log = stored(deliveries.parse_log_lines(lines), "json-log")
+    lake = Lake(spark, output_root)
+    build.rebuild_lake(lake, catalog, log)
+    return lake.read("fact_songplay")
+
+
 def rebuild_lake_keyed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rebuild in the keyed layout (artists by name, users by id, songs by year and artist)."""
     return rebuild_lake(spark, data_dir, out_root, layout="keyed")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake import schemas
+from tempolake.sources.lake import has_files
 
 CATALOG_GLOB = "song_data/*/*/*/*.json"
 LOG_GLOB = "log_data/*/*/*.json"
@@ -59,6 +60,29 @@ def read_log_json(spark: SparkSession, root: str, pattern: str = LOG_GLOB) -> Da
     )
 
 
+def json_texts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Raw JSON under ``root``: catalog files (``song_data``) whole, log files (``log_data``) by line.
+
+    Returns ``src_path, arrived_at, body`` and ``src_path, line_no, arrived_at, line``;
+    the number and arrival are null.  A root without any file is an error.
+    """
+    base = root.rstrip("/")
+    found = {name: has_files(spark, f"{base}/{name}") for name in ("song_data", "log_data")}
+    if not any(found.values()):
+        raise FileNotFoundError(f"no input: {root} holds no files under song_data or log_data")
+
+    def texts(name: str, column: str, **options) -> DataFrame:
+        if not found[name]:
+            return spark.createDataFrame([], f"src_path string, {column} string")
+        raw = spark.read.option("recursiveFileLookup", "true").text(f"{base}/{name}", **options)
+        return raw.select(F.col("_metadata.file_path").alias("src_path"), F.col("value").alias(column))
+
+    arrived = F.lit(None).cast("timestamp_ntz")
+    files = texts("song_data", "body", wholetext=True).withColumn("arrived_at", arrived)
+    lines = texts("log_data", "line", lineSep="\n").withColumns({"arrived_at": arrived, "line_no": F.lit(None).cast("long")})
+    return files.select("src_path", "arrived_at", "body"), lines.select("src_path", "line_no", "arrived_at", "line")
+
+
 @dataclass
 class Feeds:
     """Lazy handles on the loaded feeds of one data folder."""

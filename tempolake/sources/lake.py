@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake import schemas
+from tempolake.session import stored
 
 # Characters Spark escapes as %XX in partition directory names.
 _ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
@@ -80,6 +81,20 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True if the folder exists and holds a file at any depth."""
+    p, fs = _jvm_fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.listFiles(p, True).hasNext())
+
+
+def _partition_dirs(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Partition folders under ``path``, such as ``year=2019/month=2``."""
+    found = [""]
+    for _ in range(depth):
+        found = [f"{d}/{n}".lstrip("/") for d in found for n in _list_names(spark, f"{path}/{d}") if "=" in n]
+    return sorted(found)
+
+
 def _partition_fingerprints(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
     """Per partition value: row count and two order-free hash sums of its rows.
 
@@ -139,11 +154,12 @@ class Lake:
         text = _read_text(self.spark, f"{self._manifest_dir(table)}/{seqs[-1]:08d}.json")
         return json.loads(text) if text else None
 
-    def path(self, table: str) -> str:
+    def _folders(self, table: str) -> list[dict]:
+        """The folders whose files make up the committed table, each with its partitions (None: all)."""
         m = self.manifest(table)
         if m is None:
             raise FileNotFoundError(f"no committed table {table} under {self.root}")
-        return m["path"]
+        return m.get("folders") or [{"path": m["path"], "partitions": None}]
 
     def write(
         self,
@@ -166,6 +182,8 @@ class Lake:
                 df = df.hint("rebalance", *partition_by)
         snap = snapshot or uuid.uuid4().hex[:16]
         path = f"{self.root.rstrip('/')}/{table}/{snap}"
+        if self.manifest(table) and path in [f["path"] for f in self._folders(table)]:
+            path = f"{path}-{uuid.uuid4().hex[:8]}"  # readers still use the committed folder
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -183,29 +201,49 @@ class Lake:
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A committed table with its declared schema and column order."""
         schema = schema or schemas.TABLE_SCHEMAS[table]
-        df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.select(*[f.name for f in schema.fields])
+        read = self.spark.read.schema(schema)
+        df = None
+        for f in self._folders(table):
+            if f["partitions"] is None:
+                part = read.parquet(f["path"])
+            else:
+                part = read.option("basePath", f["path"]).parquet(*[f"{f['path']}/{p}" for p in f["partitions"]])
+            part = part.select(*[c.name for c in schema.fields])
+            df = part if df is None else df.unionByName(part)
+        return df
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df`` inside the current snapshot."""
+        """Replace only the partitions present in ``df``.
+
+        They are written to a new folder, and the manifest then takes these partitions
+        from it and the others from where they are, so readers see all of the change
+        or none.  The new manifest carries no input fingerprint: a later rebuild
+        doesn't take the changed table for its own.
+        """
         m = self.manifest(table)
         cols = m["partition_by"]
         schema = schemas.TABLE_SCHEMAS.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         check_partition_values(df, table, cols)
-        (
-            df.hint("rebalance", *cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols)
-            .parquet(m["path"])
-        )
+        path = f"{self.root.rstrip('/')}/{table}/{uuid.uuid4().hex[:16]}"
+        df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
+        new = _partition_dirs(self.spark, path, len(cols))
+        if not new:
+            return
+        folders = []
+        for f in self._folders(table):
+            held = f["partitions"] or _partition_dirs(self.spark, f["path"], len(cols))
+            kept = sorted(set(held) - set(new))
+            if kept:
+                folders.append({"path": f["path"], "partitions": kept})
+        folders.append({"path": path, "partitions": new})
+        self.commit(table, path, cols, {"folders": folders, "layout": m.get("layout"), "build": m.get("build")})
 
     def replace_changed_partitions(self, table: str, new: DataFrame) -> list[tuple]:
         """Bring a stored table to ``new`` rewriting only partitions whose rows changed.
 
-        ``new`` must not read the table itself.  The changed partition values
+        The changed partition values
         are collected (one row per partition value, bounded by the partition
         count, not by the data).  When a partition disappears altogether a new
         full snapshot is committed instead, so no stale partition survives and
@@ -215,6 +253,7 @@ class Lake:
         schema = schemas.TABLE_SCHEMAS.get(table)
         if schema is not None:
             new = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        new = stored(new, table)  # computed once, read for the comparison and for the change
         old = _partition_fingerprints(self.read(table), cols, "_o_")
         fresh = _partition_fingerprints(new, cols, "_n_")
         on = None

@@ -152,3 +152,41 @@ def test_catalog_then_activity_in_new_session_state(spark, small_dir):
     assert set(counts) == {"dim_user", "dim_time", "fact_songplay"}
     assert counts["fact_songplay"] == _expected_count(small_dir, "fact_songplay")
     assert os.path.isdir(os.path.join(root, "_manifests", "fact_songplay"))
+
+
+def test_changed_partitions_commit_as_one(spark, small_dir):
+    root = _fresh_root()
+    before = dict(jobs.rebuild_lake(spark, small_dir, root).collect())
+    lake = Lake(spark, root)
+    fact = lake.read("fact_songplay")
+    all_rows = sorted(fact.collect(), key=str)
+    month = fact.where("year = 2018 and month = 12")
+    twice = month.unionByName(month)
+    lake.overwrite_partitions("fact_songplay", twice)
+    assert sorted(fact.collect(), key=str) == all_rows  # a reader that began earlier
+    changed = lake.read("fact_songplay")
+    assert changed.count() == len(all_rows) + month.count()
+    assert changed.where("year = 2018 and month = 12").count() == 2 * month.count()
+
+    assert lake.replace_changed_partitions("fact_songplay", month) != []
+    assert lake.read("fact_songplay").count() == month.count()
+    # a rebuild on the same input doesn't keep the changed table
+    assert dict(jobs.rebuild_lake(spark, small_dir, root).collect()) == before
+    assert sorted(lake.read("fact_songplay").collect(), key=str) == all_rows
+
+
+def test_build_from_json_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no input"):
+        jobs.build_lake_from_json(spark, str(tmp_path), _fresh_root())
+    # made-up records: one readable song over several lines, one broken file, a repeated play and a broken line
+    songs, logs = tmp_path / "song_data/A/B/C", tmp_path / "log_data/2018/11"
+    songs.mkdir(parents=True)
+    logs.mkdir(parents=True)
+    (songs / "one.json").write_text('{"song_id": "S1",\n "title": "Up", "artist_id": "A1", "artist_name": "Duo", "year": 0}')
+    (songs / "two.json").write_text('{"song_id": ')
+    play = '{"ts": 1541106106796, "userId": "007", "page": "play", "song": "Up", "artist": "Duo", "sessionId": 5}\n'
+    (logs / "day.json").write_text(play + play + "{oops\n")
+    root = _fresh_root()
+    rows = jobs.build_lake_from_json(spark, str(tmp_path), root).collect()
+    assert [(r.ts, r.user_id, r.song_id, r.artist_id, r.year, r.month) for r in rows] == [(1541106106796, "007", "S1", "A1", 2018, 11)]
+    assert Lake(spark, root).read("dim_user").count() == 1
