@@ -8,6 +8,8 @@ each).  Lines and files are validated with a single status each; only
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +32,26 @@ CATALOG_NUMBER_FIELDS = ["year", "num_songs", "duration", "artist_latitude", "ar
 _LOG_FIELDS = [f.name for f in schemas.EVENT_FIELDS.fields]
 
 
-def _line_doc(lines: DataFrame) -> DataFrame:
-    """Lines with their parsed variant, the single-object flag and every field's value and kind."""
+def _line_doc(lines: DataFrame, digits_as_integers: bool = False) -> DataFrame:
+    """Lines with their parsed variant, the single-object flag and every field's value and kind.
+
+    With ``digits_as_integers``, text made only of digits counts as an integer in integer fields.
+    """
     parsed = lines.withColumn("_doc", jv.parse("line"))
     flagged = parsed.withColumns(
         {"_one": jv.is_single_object("line", F.col("_doc")), "_blank": jv.is_blank("line")}
     )
     # fields of anything but one object count as absent
     obj = flagged.withColumn("_obj", F.when(F.col("_one"), F.col("_doc")))
-    return jv.with_fields(obj, "_obj", _LOG_FIELDS)
+    fields = jv.with_fields(obj, "_obj", _LOG_FIELDS)
+    if not digits_as_integers:
+        return fields
+    kinds = {}
+    for name in ["ts", *LOG_INTEGER_FIELDS]:
+        text, kind = F.try_variant_get(F.col(f"_fv_{name}"), "$", "string"), F.col(f"_fk_{name}")
+        digits = (kind == "string") & text.rlike(r"^-?[0-9]+\z") & text.try_cast("bigint").isNotNull()
+        kinds[f"_fk_{name}"] = F.when(digits, "integer").otherwise(kind)
+    return fields.withColumns(kinds)
 
 
 def _line_status() -> Column:
@@ -80,15 +93,15 @@ def parse_log_lines(lines: DataFrame, with_status: bool = False) -> DataFrame:
     return d.select(*cols)
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its status, its text and its typed fields, from one parse.
+def checked_lines(lines: DataFrame, digits_as_integers: bool = False, also: Sequence[str] = ()) -> DataFrame:
+    """Every line with its status, its text, its typed fields and the columns ``also``, from one parse.
 
     Jobs that need the verdicts, the quarantine and the events of one
     delivery store this once and read the parts from it.
     """
-    d = _line_doc(lines)
+    d = _line_doc(lines, digits_as_integers)
     typed = [jv.typed_from("line", f.name, f.dataType, LOG_TEXT_KINDS).alias(f.name) for f in schemas.EVENT_FIELDS.fields]
-    return d.select("src_path", "line_no", "arrived_at", "line", _line_status().alias("line_status"), *typed)
+    return d.select("src_path", "line_no", "arrived_at", "line", *also, _line_status().alias("line_status"), *typed)
 
 
 def events_of(checked: DataFrame) -> DataFrame:

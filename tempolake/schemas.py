@@ -7,6 +7,7 @@ as strings on read-back and saves a full pass over JSON input.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -120,12 +121,29 @@ FACT_SONGPLAY = _struct(
 )
 TOP_USERS = _struct(("first_name", S), ("last_name", S), ("user_id", S), ("session_count", L))
 
+# What a lake that takes deliveries keeps beside them: the events and records the tables
+# come from, each user's newest event, and what became of the delivered files.
+SOURCE_EVENTS = _struct(
+    *[(f.name, f.dataType) for f in LISTEN_EVENTS.fields], ("delivered", BooleanType()), ("year", I), ("month", I)
+)
+SOURCE_RECORDS = _struct(*[(f.name, f.dataType) for f in SONG_RECORDS.fields], ("arrived_at", TimestampNTZType()))
+NEWEST_EVENTS = _struct(("userId", S), ("firstName", S), ("lastName", S), ("gender", S), ("level", S), ("ts", L))
+REJECTED_LINES = _struct(("src_path", S), ("line_no", L), ("reason", S), ("arrived_at", TimestampNTZType()), ("line", S))
+REJECTED_FILES = _struct(("src_path", S), ("reason", S), ("arrived_at", TimestampNTZType()), ("body", S))
+
 TABLE_SCHEMAS = {
     "dim_song": DIM_SONG,
     "dim_artist": DIM_ARTIST,
     "dim_user": DIM_USER,
     "dim_time": DIM_TIME,
     "fact_songplay": FACT_SONGPLAY,
+    "source_events": SOURCE_EVENTS,
+    "source_records": SOURCE_RECORDS,
+    "newest_events": NEWEST_EVENTS,
+    "rejected_lines": REJECTED_LINES,
+    "rejected_files": REJECTED_FILES,
+    "loaded_files": _struct(("src_path", S)),
+    "erased_users": _struct(("userId", S)),
 }
 
 # Partition columns per table for the two directory layouts.  "compact"

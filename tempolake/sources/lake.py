@@ -212,8 +212,8 @@ class Lake:
             df = part if df is None else df.unionByName(part)
         return df
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df``.
+    def overwrite_partitions(self, table: str, df: DataFrame, emptied: Sequence[str] = ()) -> None:
+        """Replace only the partitions present in ``df``, and those in ``emptied`` (such as ``year=2019/month=2``).
 
         They are written to a new folder, and the manifest then takes these partitions
         from it and the others from where they are, so readers see all of the change
@@ -229,15 +229,17 @@ class Lake:
         path = f"{self.root.rstrip('/')}/{table}/{uuid.uuid4().hex[:16]}"
         df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
         new = _partition_dirs(self.spark, path, len(cols))
-        if not new:
+        replaced = {*new, *emptied}
+        if not replaced:
             return
         folders = []
         for f in self._folders(table):
             held = f["partitions"] or _partition_dirs(self.spark, f["path"], len(cols))
-            kept = sorted(set(held) - set(new))
+            kept = sorted(set(held) - replaced)
             if kept:
                 folders.append({"path": f["path"], "partitions": kept})
-        folders.append({"path": path, "partitions": new})
+        if new or not folders:
+            folders.append({"path": path, "partitions": new or None})
         self.commit(table, path, cols, {"folders": folders, "layout": m.get("layout"), "build": m.get("build")})
 
     def replace_changed_partitions(self, table: str, new: DataFrame) -> list[tuple]:
