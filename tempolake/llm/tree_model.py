@@ -6,15 +6,18 @@ Krichevsky-Trofimov estimate of the next bit.  The estimates of all depths are m
 with the weights by which each depth explains the training counts: a context's own
 estimate against those of its longer contexts.
 
-Counts cover the whole training text and are summed by Spark.  The tree keeps the most
-frequent contexts, ``max_entries`` pairs of a context and a next byte in all, so the
-model that goes to every task has a fixed largest size; text under a context that the
-tree doesn't keep is predicted, and counted, at the next shorter one.
+Counts cover the whole training text, and the tree keeps every context.  It is stored in
+branches, each with all contexts that end in the same two bytes, and no machine holds it
+whole.  Only contexts of one byte at most, and a sum for each of their choices, go to every
+task: their number has a limit set by the alphabet.  Texts are scored in blocks: a join
+gives each block the probabilities of the byte runs that it has.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,12 +27,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.llm.texts import chunks, fold, lower_words_of, whole_text
+from tempolake.llm.texts import CHUNK_CHARS, chunks, fold, lower_words_of, whole_text
 from tempolake.session import stored
 
 #: Ends a text; UTF-8 never uses this byte.  Contexts before the first byte consist of it.
 END = 0xFF
 _EMPTY = -1
+#: Texts of this many bytes are scored together, so a run that they repeat is looked up once.
+BLOCK_BYTES = 32_000_000
+#: Runs of a stored row of branches, or more if a single branch has more.
+BRANCH_RUNS = 500_000
 
 
 def byte_runs(word_lists: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,29 +97,51 @@ def _bit_nodes(level: Level, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return key[start], zeros.astype(float), ones.astype(float), np.cumsum(np.r_[True, key[1:] != key[:-1]]) - 1
 
 
-def mixed_log_probabilities(levels: list[Level]) -> list[np.ndarray]:
-    """ln P(byte | context) of every kept pair, if its context is the longest kept one of a position."""
-    out = [np.zeros(len(level.byte)) for level in levels]
-    above = [None] + [
+def _above(levels: list[Level]) -> list[np.ndarray | None]:
+    """For each context, the place of the one that is a byte shorter."""
+    return [None] + [
         np.searchsorted(levels[d - 1].contexts, levels[d].contexts & ((1 << (8 * (d - 1))) - 1)) for d in range(1, len(levels))
     ]
-    for bit in range(8):
-        nodes = [_bit_nodes(level, bit) for level in levels]
-        up = [None]
-        for d in range(1, len(levels)):
-            key = nodes[d][0]
-            up.append(np.searchsorted(nodes[d - 1][0], (above[d][key >> 8].astype(np.int64) << 8) | (key & 255)))
-        own = [log_kt(zeros, ones) for _, zeros, ones, _ in nodes]
-        stop = [np.ones(len(k)) for k in own]
-        weighted = own[-1]
-        for d in range(len(levels) - 2, -1, -1):
-            _, zeros, ones, _ = nodes[d]
+
+
+def _node_numbers(level: Level, key: np.ndarray, bit: int) -> np.ndarray:
+    """A number below 65,536 for a node's choice and the last byte of its context."""
+    return ((level.contexts[key >> 8] & 255) << 8) | (1 << bit) | (key & 255)
+
+
+def _weighted(levels: list[Level], above: list[np.ndarray | None], bit: int, below: np.ndarray | None = None) -> tuple[list, ...]:
+    """Nodes for choice ``bit``, each one's shorter node, ln of its mixed probability, and the weight of its own estimate."""
+    nodes, up = [_bit_nodes(level, bit) for level in levels], [None]
+    for d in range(1, len(levels)):
+        key = nodes[d][0]
+        up.append(np.searchsorted(nodes[d - 1][0], (above[d][key >> 8].astype(np.int64) << 8) | (key & 255)))
+    weighted = [log_kt(zeros, ones) for _, zeros, ones, _ in nodes]
+    stop = [np.ones(len(k)) for k in weighted]
+    for d in range(len(levels) - 1, -1, -1):
+        key, zeros, ones, _ = nodes[d]
+        if d == 1 and below is not None:
+            longer = below[_node_numbers(levels[1], key, bit)]
+        elif d + 1 < len(levels):
             size, child = len(zeros), up[d + 1]
             rest = [c - np.bincount(child, nodes[d + 1][i], size) for i, c in ((1, zeros), (2, ones))]
-            longer = np.bincount(child, weighted, size) + log_kt(*rest)
-            stop[d] = 1 / (1 + np.exp(np.clip(longer - own[d], -700, 700)))
-            weighted = np.logaddexp(own[d], longer) - math.log(2)
-        so_far, left = np.zeros(len(own[0])), np.ones(len(own[0]))
+            longer = np.bincount(child, weighted[d + 1], size) + log_kt(*rest)
+        else:
+            continue
+        stop[d] = 1 / (1 + np.exp(np.clip(longer - weighted[d], -700, 700)))
+        weighted[d] = np.logaddexp(weighted[d], longer) - math.log(2)
+    return nodes, up, weighted, stop
+
+
+def mixed_log_probabilities(levels: list[Level], below: np.ndarray | None = None) -> list[np.ndarray]:
+    """ln P(byte | context) of every pair, if its context is the longest known one of a position.
+
+    If ``levels`` has only some of the contexts of two bytes and more, ``below`` gives what all of
+    them add to the nodes of level 1, by node number.
+    """
+    out, above = [np.zeros(len(level.byte)) for level in levels], _above(levels)
+    for bit in range(8):
+        nodes, up, _, stop = _weighted(levels, above, bit, below)
+        so_far, left = np.zeros(len(stop[0])), np.ones(len(stop[0]))
         for d, (_, zeros, ones, of_pair) in enumerate(nodes):
             if d:
                 so_far, left = so_far[up[d]], left[up[d]]
@@ -128,31 +157,14 @@ def _hashed(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 @dataclass
-class TreeModel:
-    """Log probabilities (base 10) by context and byte, and by context what a byte new to it costs, in one hash table."""
+class Table:
+    """Values by distinct keys from zero up, in a hash table."""
 
-    depth: int
     keys: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def build(cls, levels: list[Level]) -> TreeModel:
-        logs = mixed_log_probabilities(levels)
-        keys, values = [], []
-        for d, (level, log) in enumerate(zip(levels, logs, strict=True)):
-            size = len(level.contexts)
-            unseen = np.maximum(1 - np.bincount(level.index, np.exp(log), size), 1e-12)
-            if d:
-                shorter = levels[d - 1]
-                pair = ((level.context & ((1 << (8 * (d - 1))) - 1)) << 8) | level.byte
-                at = np.searchsorted((shorter.context << 8) | shorter.byte, pair)
-                # what the shorter context gives to the bytes that are new here
-                base = np.maximum(1 - np.bincount(level.index, np.exp(logs[d - 1][at]), size), 1e-12)
-            else:
-                base = np.maximum(256 - np.bincount(level.index, minlength=size), 1).astype(float)
-            keys += [cls._pair_key(d, (level.context << 8) | level.byte), cls._context_key(d, level.contexts)]
-            values += [log / math.log(10), np.log10(unseen / base)]
-        keys, values = np.concatenate(keys), np.concatenate(values)
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
         bits = max(4, math.ceil(math.log2(2 * len(keys) + 1)))
         table, stored_values = np.full(1 << bits, _EMPTY, np.int64), np.zeros(1 << bits, np.float32)
         slot, left = _hashed(keys, bits), np.arange(len(keys))
@@ -163,17 +175,9 @@ class TreeModel:
             table[slot[placed]], stored_values[slot[placed]] = keys[placed], values[placed]
             left = left[table[slot[left]] != keys[left]]
             slot[left] = (slot[left] + 1) & ((1 << bits) - 1)
-        return cls(len(levels) - 1, table, stored_values)
-
-    @staticmethod
-    def _pair_key(depth: int, pair: np.ndarray) -> np.ndarray:
-        return pair | (2 * depth << 56)
-
-    @staticmethod
-    def _context_key(depth: int, context: np.ndarray) -> np.ndarray:
-        return context | (2 * depth + 1 << 56)
+        return cls(table, stored_values)
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bits = len(self.keys).bit_length() - 1
         slot = _hashed(keys, bits)
         there = self.keys[slot]
@@ -188,67 +192,176 @@ class TreeModel:
             left = left[~hit & (there != _EMPTY)]
         return found, values
 
+
+@dataclass
+class TreeModel:
+    """Log probabilities (base 10) by context and byte, and by context what a byte new to it costs, in one hash table."""
+
+    depth: int
+    table: Table
+
+    @classmethod
+    def build(cls, levels: list[Level], below: np.ndarray | None = None) -> TreeModel:
+        logs = mixed_log_probabilities(levels, below)
+        keys, values = [], []
+        for d, (level, log) in enumerate(zip(levels, logs, strict=True)):
+            size = len(level.contexts)
+            unseen = np.maximum(1 - np.bincount(level.index, np.exp(log), size), 1e-12)
+            if d:
+                shorter = levels[d - 1]
+                pair = ((level.context & ((1 << (8 * (d - 1))) - 1)) << 8) | level.byte
+                at = np.searchsorted((shorter.context << 8) | shorter.byte, pair)
+                # what the shorter context gives to the bytes that are new here
+                base = np.maximum(1 - np.bincount(level.index, np.exp(logs[d - 1][at]), size), 1e-12)
+            else:
+                base = np.maximum(256 - np.bincount(level.index, minlength=size), 1).astype(float)
+            keys += [cls._pair_key(d, (level.context << 8) | level.byte), cls._context_key(d, level.contexts)]
+            values += [log / math.log(10), np.log10(unseen / base)]
+        return cls(len(levels) - 1, Table.of(np.concatenate(keys), np.concatenate(values)))
+
+    @staticmethod
+    def _pair_key(depth: int, pair: np.ndarray) -> np.ndarray:
+        return pair | (2 * depth << 56)
+
+    @staticmethod
+    def _context_key(depth: int, context: np.ndarray) -> np.ndarray:
+        return context | (2 * depth + 1 << 56)
+
     def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
         """log10 P of each run's last byte after the ones before it."""
         out = np.zeros(len(runs), np.float32)
         left = np.arange(len(runs))
         for d in range(self.depth, -1, -1):
             pair = runs[left] & ((1 << (8 * (d + 1))) - 1)
-            found, value = self._find(self._pair_key(d, pair))
+            found, value = self.table.find(self._pair_key(d, pair))
             out[left[found]] += value[found]
             left, pair = left[~found], pair[~found]
             if not len(left):
                 break
-            out[left] += self._find(self._context_key(d, pair >> 8))[1]
+            out[left] += self.table.find(self._context_key(d, pair >> 8))[1]
         return out
 
-    def scores(self, word_lists: list[list[bytes]]) -> np.ndarray:
-        runs, counts = byte_runs(word_lists, self.depth)
-        return np.add.reduceat(self.log_probabilities(runs).astype(float), np.cumsum(counts) - counts) if len(counts) else np.zeros(0)
 
+def count_corpus(texts: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Counts and texts of ``doc_id, held_out, text``, by block.
+
+    A row is one of three kinds: ``block, run, n``, how often the training texts of a block have a run of
+    ``depth`` + 1 bytes (zero for one that only held-out texts have); ``word, n``, the same for
+    lower-case words; or ``block, ids, held, texts``, the block itself, as compressed words.
+    """
 
-def count_corpus(texts: DataFrame, depth: int) -> DataFrame:
-    """``word, run, n``: how often each lower-case word and each run of ``depth`` + 1 bytes occurs in ``text``."""
+    def counted(ids: list, held: list, lines: list, runs: list, words: Counter) -> Iterator[pd.DataFrame]:
+        block, empty = uuid.uuid4().int >> 65, {"run": -1, "n": 0, "word": None, "ids": None, "held": None, "texts": None}
+        keys, n = _summed(*(np.concatenate(x) for x in zip(*runs, strict=True)))
+        yield pd.DataFrame(empty | {"block": block, "run": keys, "n": n})
+        if words:
+            yield pd.DataFrame(empty | {"block": block, "word": [w.decode("utf-8", "replace") for w in words], "n": list(words.values())})
+        yield pd.DataFrame([empty | {"block": block, "ids": ids, "held": held, "texts": zlib.compress(bytes([END]).join(lines), 1)}])
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in chunks(frames, size=8_000_000):
+        ids, held, lines, runs, words, size = [], [], [], [], Counter(), 0
+        for frame in chunks(frames):
             lists = [lower_words_of(t) for t in frame["text"]]
-            runs, n = np.unique(byte_runs(lists, depth)[0], return_counts=True)
-            yield pd.DataFrame({"word": None, "run": runs, "n": n})
-            words = Counter()
-            for ws in lists:
-                words.update(ws)
-            if words:
-                yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in words], "run": -1, "n": list(words.values())})
-
-    counted = texts.mapInPandas(rows, "word string, run long, n long")
-    return stored(counted.groupBy("word", "run").agg(F.sum("n").alias("n")), "tree-counts")
-
-
-def fit_tree(runs: DataFrame, depth: int = 5, max_entries: int = 1_500_000) -> TreeModel:
-    """Build the tree from counted ``run, n``."""
-    depths = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("depth")
-    cut = F.expr("run & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    pairs = runs.select("n", "run", depths).groupBy("depth", cut.alias("pair")).agg(F.sum("n").alias("n"))
-    contexts = pairs.groupBy("depth", F.shiftright("pair", 8).alias("context")).agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct((F.col("pair") % 256).alias("byte"), "n")).alias("next")
-    )
-    contexts = stored(contexts.withColumn("size", F.ceil(F.log2("total")).cast("int")), "tree-contexts")
-    # a context is never rarer than the longer ones it ends, so one limit keeps whole branches
-    limit, kept = 64, 0
-    for r in contexts.groupBy("size").agg(F.sum(F.size("next")).alias("n")).orderBy(F.desc("size")).collect():
-        if limit < 64 and kept + r["n"] > max_entries:
-            break
-        limit, kept = r["size"], kept + r["n"]
-    flat = contexts.where(F.col("size") >= limit).select("depth", "context", F.explode("next").alias("x")).select("depth", "context", "x.byte", "x.n")
-    table = flat.toArrow().to_pandas().sort_values(["depth", "context", "byte"])
-    levels = []
-    for d in range(depth + 1):
-        own = table[table["depth"] == d]
-        if not len(own):
-            break
-        levels.append(Level(*(own[c].to_numpy(np.int64) for c in ("context", "byte", "n"))))
-    return TreeModel.build(levels or [Level(*(np.array([x], np.int64) for x in (0, END, 1)))])
+            own, lengths = byte_runs(lists, depth)
+            out = frame["held_out"].to_numpy(bool)
+            keys, n = np.unique(own[np.repeat(~out, lengths)], return_counts=True)
+            unseen = np.unique(own[np.repeat(out, lengths)])
+            runs += [(keys, n), (unseen, np.zeros(len(unseen), np.int64))]
+            for ws, x in zip(lists, out, strict=True):
+                if not x:
+                    words.update(ws)
+            ids += frame["doc_id"].tolist()
+            held += out.tolist()
+            lines += [b" ".join(ws) for ws in lists]
+            size += len(own)
+            if size >= block_bytes:
+                yield from counted(ids, held, lines, runs, words)
+                ids, held, lines, runs, words, size = [], [], [], [], Counter(), 0
+        if ids:
+            yield from counted(ids, held, lines, runs, words)
+
+    columns = "block long, run long, n long, word string, ids array<string>, held array<boolean>, texts binary"
+    texts = texts.select(F.col("doc_id").cast("string").alias("doc_id"), "held_out", "text")
+    return stored(texts.mapInPandas(rows, columns), "tree-counts")
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of ``n`` for each."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+
+
+def _levels(runs: np.ndarray, n: np.ndarray, depths: range) -> list[Level]:
+    """Levels of these depths from counted runs; none if nothing was counted."""
+    runs, n = runs[n > 0], n[n > 0]
+    pairs = [_summed(runs & ((1 << (8 * (d + 1))) - 1), n) for d in depths] if len(runs) else []
+    return [Level(keys >> 8, keys & 255, sums) for keys, sums in pairs]
+
+
+def branches(runs: DataFrame) -> DataFrame:
+    """``runs, counts`` as packed numbers: all runs whose contexts end in the same two bytes are in one row."""
+
+    def packed(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"runs": [frame["run"].to_numpy(np.int64).tobytes()], "counts": [frame["n"].to_numpy(np.int64).tobytes()]})
+
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, size, enough = [], 0, BRANCH_RUNS
+        for frame in frames:
+            kept.append(frame)
+            size += len(frame)
+            if size >= enough:
+                whole = pd.concat(kept)
+                ends = whole["ending"].to_numpy()
+                cut = int(np.searchsorted(ends, ends[-1]))  # more of the last branch may follow
+                if cut:
+                    yield packed(whole[:cut])
+                kept, size = [whole[cut:]], len(whole) - cut
+                enough = max(BRANCH_RUNS, 2 * size)
+        if size:
+            yield packed(pd.concat(kept))
+
+    ending = F.shiftright("run", 8).bitwiseAND(F.lit(0xFFFF)).alias("ending")
+    dealt = runs.select("run", "n", ending).repartition("ending").sortWithinPartitions("ending")
+    return stored(dealt.mapInPandas(rows, "runs binary, counts binary"), "tree-branches")
+
+
+def run_values(runs: DataFrame, depth: int = 5) -> DataFrame:
+    """``run, value``: log10 of the probability of each run's last byte after the others, by the counts ``n`` of all runs."""
+    stored_branches, longer = branches(runs), range(2, depth + 1)
+
+    def unpacked(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for frame in frames:
+            for own, n in zip(frame["runs"], frame["counts"], strict=True):
+                yield np.frombuffer(own, np.int64), np.frombuffer(n, np.int64)
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for own, n in unpacked(frames):
+            levels = _levels(own, n, range(depth + 1))
+            if not levels:
+                continue
+            total, above = np.zeros(1 << 17), _above(levels)
+            for bit in range(8 if longer else 0):
+                nodes, _, weighted, _ = _weighted(levels, above, bit)
+                total[: 1 << 16] += np.bincount(_node_numbers(levels[2], nodes[2][0], bit), weighted[2], 1 << 16)
+            total[1 << 16 :] = np.bincount(own & 0xFFFF, n, 1 << 16)
+            some = np.flatnonzero(total)
+            yield pd.DataFrame({"place": some, "total": total[some]})
+
+    # by node number, what the longer contexts add; then the counts of all pairs of bytes: 131,072 rows at most
+    total = np.zeros(1 << 17)
+    for r in stored_branches.mapInPandas(sums, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).collect():
+        total[r["place"]] = r["total"]
+    pairs = np.flatnonzero(total[1 << 16 :])
+    short = _levels(pairs, total[1 << 16 :][pairs].astype(np.int64), range(min(depth, 1) + 1))
+    short = short or [Level(*(np.array([x], np.int64) for x in (0, END, 1)))]
+    shared = runs.sparkSession.sparkContext.broadcast((short, total[: 1 << 16] if longer else None))
+
+    def values(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for own, n in unpacked(frames):
+            short, below = shared.value
+            yield pd.DataFrame({"run": own, "value": TreeModel.build(short + _levels(own, n, longer), below).log_probabilities(own)})
+
+    return stored_branches.mapInPandas(values, "run long, value float")
 
 
 def model_scores(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, depth: int = 5, frequent_words: int = 200_000) -> DataFrame:
@@ -263,33 +376,41 @@ def model_scores(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, depth:
     others are joined, so no word is left out.
     """
     texts = docs.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), whole_text().alias("text"))
-    training = texts.where(~F.col("held_out")).select("text")
-    counts = count_corpus(training, depth)
-    words = counts.where("word is not null").select("word", "n")
-    n_texts = training.count()
+    n_texts = texts.where(~F.col("held_out")).count()
+    counts = count_corpus(texts, depth)
+    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "tree-words")
     n_words, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, kinds = n_words + n_texts, n_kinds + (n_texts > 0)
     common = {r["word"].encode(): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(frequent_words).toLocalIterator()}
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((fit_tree(counts.where("word is null").select("run", "n"), depth), common))
-
-    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known = shared.value
-        for frame in chunks(frames):
-            lists = [lower_words_of(t) for t in frame["text"]]
-            out = []
-            for ws in lists:
-                found = [known.get(w, 0) for w in ws]
-                rare = Counter(w for w, c in zip(ws, found) if not c)
-                found = np.array([c for c in found if c], float)
-                out.append((len(ws) + 1, len(found), np.log10(found + 1).sum(), [w.decode("utf-8", "replace") for w in rare], list(rare.values())))
-            part = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_score", "rare", "rare_n"])
-            part["n_bytes"] = [sum(map(len, ws)) + len(ws) + (not ws) for ws in lists]
-            yield part.assign(score=tree.scores(lists), doc_id=frame["doc_id"].to_numpy(), held_out=frame["held_out"].to_numpy())
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    columns = "n_tokens long, n_common long, common_score double, rare array<string>, rare_n array<int>, n_bytes long, score double"
-    part = texts.mapInPandas(rows, f"{columns}, doc_id {key}, held_out boolean").withColumn("_row", F.monotonically_increasing_id())
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    runs = counts.where("run >= 0").select("block", "run", "n")
+    values = run_values(runs.groupBy("run").agg(F.sum("n").alias("n")), depth)
+
+    def rows(blocks: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        known, table, out = shared.value, Table.of(values["run"].to_numpy(), values["value"].to_numpy()), []
+        for ids, held, packed in zip(blocks["ids"], blocks["held"], blocks["texts"], strict=True):
+            lines = zlib.decompress(packed).split(bytes([END]))
+            n_bytes = np.array([len(line) + 1 for line in lines])
+            cuts = np.flatnonzero(np.diff(np.cumsum(n_bytes) // CHUNK_CHARS)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(lines)], strict=True):
+                own, lengths = byte_runs([[line] for line in lines[a:b]], depth)
+                scores = np.add.reduceat(table.find(own)[1].astype(float), np.cumsum(lengths) - lengths)
+                for line, score, size, key, x in zip(lines[a:b], scores, lengths, ids[a:b], held[a:b], strict=True):
+                    ws = line.split()
+                    found = [known.get(w, 0) for w in ws]
+                    rare = Counter(w for w, c in zip(ws, found) if not c)
+                    found = np.array([c for c in found if c], float)
+                    text = (len(ws) + 1, len(found), np.log10(found + 1).sum(), [w.decode("utf-8", "replace") for w in rare], list(rare.values()))
+                    out.append((*text, size, score, key, x))
+        return pd.DataFrame(out, columns=names)
+
+    columns = "n_tokens long, n_common long, common_score double, rare array<string>, rare_n array<int>, n_bytes long, score double, doc_id string, held_out boolean"
+    names = [c.split()[0] for c in columns.split(", ")]
+    blocks = counts.where("ids is not null").select("block", "ids", "held", "texts")
+    own = runs.select(F.col("block").alias("of"), "run").join(values, "run")
+    part = blocks.groupBy("block").cogroup(own.groupBy("of")).applyInPandas(rows, columns)
+    part = part.withColumns({"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), "_row": F.monotonically_increasing_id()})
     part = stored(part, "tree-scores")
     rare = part.select("_row", F.explode(F.arrays_zip("rare", "rare_n")).alias("r")).select("_row", F.col("r.rare").alias("word"), F.col("r.rare_n").alias("k"))
     found = rare.join(words, "word").groupBy("_row").agg(F.sum("k").alias("_known"), F.sum(F.col("k") * F.log10(F.col("n") + 1)).alias("_score"))
