@@ -45,8 +45,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn the texts into token ids."""
-    return encoded(docs)
+    """Turn the texts into token ids; sort by ``position`` for the order in which ``docs`` was written.
+
+    Readers take files by size, so the order of a table of several files is only known from
+    the number of the file and the row in it.
+    """
+    file = F.col("_metadata.file_name")
+    place = {
+        "_file": F.regexp_extract(file, r"^part-(\d+)", 1).cast("long"),
+        "_piece": F.regexp_extract(file, r"-c(\d+)\.", 1).try_cast("long"),
+        "_row": F.col("_metadata.row_index"),
+    }
+    ids = encoded(docs.select("doc_id", "text", *[c.alias(name) for name, c in place.items()]), keep=list(place))
+    position = F.struct(*[F.col(name).alias(name[1:]) for name in place])
+    return ids.withColumn("position", position).drop(*place)
 
 
 STAGES = [

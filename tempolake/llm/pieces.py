@@ -163,19 +163,22 @@ class Pieces:
         return b"".join([text_of[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass")
 
 
-def encoded(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, model_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """``doc_id, ids, n_ids, exact`` of every row; ``exact`` says that decoding the ids gave the same text.
 
     ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``.
-    Null and empty texts have no ids.
+    Null and empty texts have no ids.  The columns named in ``keep`` come after the others.
     """
+    keep = keep or []
     pieces = Pieces.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in chunks(frames):
             ids = pieces.encode(frame["text"].tolist())
             exact = [pieces.decode(i) == t for i, t in zip(ids, frame["text"], strict=True)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "ids": ids, "n_ids": [len(i) for i in ids], "exact": exact})
+            out = {"doc_id": frame["doc_id"].to_numpy(), "ids": ids, "n_ids": [len(i) for i in ids], "exact": exact}
+            yield pd.DataFrame(out | {c: frame[c].to_numpy() for c in keep})
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(rows, f"doc_id {key}, ids array<int>, n_ids long, exact boolean")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select("doc_id", whole_text().alias("text"), *keep).mapInPandas(rows, f"doc_id {key}, ids array<int>, n_ids long, exact boolean{kept}")
