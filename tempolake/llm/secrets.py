@@ -16,6 +16,9 @@ from tempolake.session import stored
 
 VALUE = "[A-Za-z0-9+/_.=-]+"
 ASSIGN = rf"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({VALUE})"""
+#: A run with a digit and a capital.  Inside an address only long ones count: its path would be confirmed by the address itself.
+TOKEN = r"""\b(?=[A-Za-z+/_-]{0,39}[0-9])(?=[a-z0-9+/_-]{0,39}[A-Z])(?=[A-Za-z0-9+/_-]{16})(?<!://[^\x00-\x20"'<>]{0,300})[A-Za-z0-9+/_-]{16,}"""
+LONG_KEY = r"\b(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{32,}"
 
 #: Kind, role, pattern and reported alone, in the order in which kinds of equal start are listed.
 KINDS = [
@@ -23,7 +26,7 @@ KINDS = [
     ("access", "identifier", "AKIA[A-Z0-9]{16,}", True),
     ("hex", "secret", "[0-9a-f]{24,}", True),
     ("login", "identifier", r"""(?i)\b(user|username|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", False),
-    ("key", "secret", r"\b(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{32,}", False),
+    ("key", "secret", f"{TOKEN}|{LONG_KEY}", False),
     ("endpoint", "endpoint", r"""\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9][^\x00-\x20"'<>]*""", False),
 ]
 
