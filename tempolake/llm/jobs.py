@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempolake.llm import mixing, nearest, passages, pieces, quality, secrets, simhash, sketches, toxicity, tree_model
+from tempolake.llm import (
+    language,
+    mixing,
+    nearest,
+    passages,
+    pieces,
+    quality,
+    resampling,
+    secrets,
+    simhash,
+    sketches,
+    toxicity,
+    tree_model,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +73,13 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of twenty words that stand earlier."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by dictionaries from outside one fold in four."""
+    return language.languages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
