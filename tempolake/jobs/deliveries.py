@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.plans import build, deliveries, star
-from tempolake.session import run_dir
+from tempolake.session import run_dir, stored
 from tempolake.sources.feeds import Feeds
 from tempolake.sources.lake import Lake
 
@@ -20,8 +20,16 @@ def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.parse_log_lines(Feeds(spark, data_dir).log_lines)
 
 
-def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.validate_log_lines(Feeds(spark, data_dir).log_lines)
+def validate_log_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The verdict on every line; rejected ones go to ``quarantine``, the others as typed events to ``events``.
+
+    Each line is parsed once.
+    """
+    root = out_root or run_dir(spark, "log-lines")
+    checked = stored(deliveries.checked_lines(Feeds(spark, data_dir).log_lines), "checked-lines")
+    deliveries.quarantine_of(checked).write.parquet(f"{root}/quarantine")
+    deliveries.events_of(checked).write.parquet(f"{root}/events")
+    return checked.select("src_path", "line_no", F.col("line_status").alias("status"))
 
 
 def log_line_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +40,12 @@ def parse_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.parse_catalog_files(Feeds(spark, data_dir).catalog_files)
 
 
-def validate_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.validate_catalog_files(Feeds(spark, data_dir).catalog_files)
+def validate_catalog_files(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The verdict on every file and its number of records; files that aren't ``ok`` go to ``quarantine`` with their body."""
+    root = out_root or run_dir(spark, "catalog-files")
+    checked = stored(deliveries.validate_catalog_files(Feeds(spark, data_dir).catalog_files, keep_body=True), "checked-files")
+    checked.where("status != 'ok'").write.parquet(f"{root}/quarantine")
+    return checked.select("src_path", "status", "n_records")
 
 
 def catalog_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

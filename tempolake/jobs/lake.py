@@ -103,6 +103,7 @@ def overwrite_partitioned_table(
     # the month's rows come from the inputs, not from the folder being overwritten
     one_month = build.fact_month(fact, year, month)
     lake.write("fact_songplay", one_month, ["year", "month"], snapshot="current")
+    lake.remove_own()
     return lake.read("fact_songplay")
 
 

@@ -84,8 +84,8 @@ FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})-events[^/]*$"
 
 
 def late_arrivals(log: DataFrame) -> DataFrame:
-    """Rows that landed in a daily file after their own UTC event day, with days late."""
-    file_date = F.to_date(F.regexp_extract("src_path", FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
+    """Rows that landed in a daily file after their own UTC event day, with days late; files without a date in their name have none."""
+    file_date = F.try_to_date(F.regexp_extract("src_path", FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
     days_late = F.datediff(file_date, tp.utc_date("ts")).cast("int")
     rows = log.where(F.col("ts").isNotNull()).select(
         "src_path", "ts", "userId", "sessionId", "itemInSession", days_late.alias("days_late")

@@ -18,11 +18,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tempolake import schemas
 from tempolake.session import stored
@@ -142,6 +142,7 @@ class Lake:
 
     spark: SparkSession
     root: str
+    _made: set[str] = field(default_factory=set)
 
     def _manifest_dir(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/_manifests/{table}"
@@ -188,6 +189,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._made.add(path)
         return self.commit(table, path, partition_by, extra)
 
     def commit(self, table: str, path: str, partition_by: Sequence[str], extra: dict | None = None) -> dict:
@@ -228,6 +230,7 @@ class Lake:
         check_partition_values(df, table, cols)
         path = f"{self.root.rstrip('/')}/{table}/{uuid.uuid4().hex[:16]}"
         df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
+        self._made.add(path)
         new = _partition_dirs(self.spark, path, len(cols))
         replaced = {*new, *emptied}
         if not replaced:
@@ -242,6 +245,18 @@ class Lake:
             folders.append({"path": path, "partitions": new or None})
         self.commit(table, path, cols, {"folders": folders, "layout": m.get("layout"), "build": m.get("build")})
 
+    def remove_own(self, superseded_only: bool = True) -> None:
+        """Delete table folders that this object wrote and later writes replaced, or all that it wrote.
+
+        Call it once nothing reads the earlier versions any more.  What earlier runs
+        wrote, and partitions that the current version takes from an older folder, stay.
+        """
+        current = {f["path"] for p in self._made for f in self._folders(p.rsplit("/", 2)[1])} if superseded_only else set()
+        for path in sorted(self._made - current):
+            p, fs = _jvm_fs(self.spark, path)
+            fs.delete(p, True)
+            self._made.discard(path)
+
     def replace_changed_partitions(self, table: str, new: DataFrame) -> list[tuple]:
         """Bring a stored table to ``new`` rewriting only partitions whose rows changed.
 
@@ -296,17 +311,27 @@ class Lake:
         return out
 
 
+# Quotes are doubled, so backslashes mean themselves; null is \\N, and text that looks like it gets one backslash more.
+_CSV = {"header": "false", "escape": '"', "nullValue": r"\N", "emptyValue": "", "lineSep": "\n"}
+_CSV |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _text_columns(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a small result as headerless CSV, replacing earlier content of the folder.
 
-    Spaces around a value belong to it, so they are written.
+    Every text comes back as it was: spaces, line breaks, quotes and the empty text included.
     """
-    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    df.coalesce(1).write.mode("overwrite").options(header="false", **spaces).csv(path)
+    masked = {c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1") for c in _text_columns(df.schema)}
+    df.withColumns(masked).coalesce(1).write.mode("overwrite").options(quoteAll="true", **_CSV).csv(path)
 
 
-def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", "false").csv(path)
+def read_csv_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    df = spark.read.schema(schema).options(multiLine="true", **_CSV).csv(path)
+    return df.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for c in _text_columns(df.schema)})
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], salt: str = "") -> str:
