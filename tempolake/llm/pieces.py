@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding by a streaming Viterbi search.
 
-The search finds the pieces with the highest sum of scores.  A piece has at most
+The search finds the pieces with the highest sum of log probabilities.  A piece has at most
 ``longest`` characters, so only that many positions can still be built on.  As soon
 as the best ways to all of them share a first piece, its id is final and leaves the
 window; memory stays flat however long a text without spaces is.
@@ -29,7 +29,23 @@ REMEMBERED = 400_000
 _MARK = ""
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD, _TOP = np.uint64(0xD6E8FEB86659FD93), np.uint64(43)
-_POWERS = np.array([pow(int(_BASE), i, 1 << 64) for i in range(64)], np.uint64)
+
+
+#: What every piece costs beside its rarity, in nats.  Fewer, longer pieces win; higher values change next to nothing.
+PIECE_COST = 5.0
+
+
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Scores as log probabilities up to a constant.
+
+    A byte-pair vocabulary scores a piece by its negative merge rank.  Sums of ranks mean
+    nothing, but pieces were merged in order of frequency, and by Zipf's law that falls as
+    one over the rank.  Scores that aren't whole numbers are log probabilities already.
+    """
+    if not len(scores) or (scores != np.round(scores)).any():
+        return scores
+    # a few pieces have no rank of their own and come after all others
+    return -np.log(1 + np.minimum(-scores, len(scores))) - PIECE_COST
 
 
 class Pieces:
@@ -37,7 +53,8 @@ class Pieces:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
-        self.longest = min(63, max(map(len, pieces), default=1))
+        self.longest = max(map(len, pieces), default=1)
+        self.powers = np.array([pow(int(_BASE), i, 1 << 64) for i in range(self.longest + 1)], np.uint64)
         self.unknown = min((s for _, s in pieces.values()), default=0.0) - 10
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         # pieces that start with spaces only and hold no line break let every word be searched alone
@@ -67,7 +84,8 @@ class Pieces:
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(model.is_byte, byte_ids)):
             raise ValueError(f"{path} has no byte pieces, so it can't encode every text")
-        return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, byte_ids)
+        scores = log_probabilities(np.array([model.get_score(i) for i in plain])).tolist()
+        return cls({model.id_to_piece(i): (i, x) for i, x in zip(plain, scores, strict=True)}, byte_ids)
 
     def short(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """The same as ``search`` for many distinct words at once, each within one window.
@@ -86,7 +104,7 @@ class Pieces:
             for end in range(1, n + 1):
                 best[end], back[end] = best[end - 1] + self.unknown, end - 1
                 for begin in range(end - 1, -1, -1):
-                    code = upto[end] - upto[begin] * _POWERS[end - begin]
+                    code = upto[end] - upto[begin] * self.powers[end - begin]
                     some = np.flatnonzero(self.maybe[(code * _SPREAD) >> _TOP])
                     at = np.searchsorted(self.codes, code[some]).clip(0, len(self.codes) - 1)
                     total = best[begin][some] + self.scores[at]
