@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from tempolake.session import stored
 
-
-
 _BLOCK = "dims int, ids binary, data binary, top double"
 #: Bits of the score range that one round resolves.
 ROUND_BITS = 12
+#: Scores must lie below this, and scaled components below 2^53; larger ones are an error.
+MOST = 1 << 62
 
 
 def quantized(vectors: pd.Series, scale: int) -> Iterator[np.ndarray | None]:
     """floor(scale * x) per component as whole doubles; None for a vector that takes no part."""
     for v in vectors:
-        x = None if v is None else np.floor(np.asarray(v, np.float64) * scale)
-        yield x if x is not None and np.isfinite(x).all() and (np.abs(x) < 2**31).all() else None
+        x = None if v is None else np.asarray(v, np.float64)
+        if x is None or not np.isfinite(x).all():
+            yield None
+            continue
+        x = np.floor(x * scale)
+        if (np.abs(x) >= 2**53).any():
+            raise ValueError(f"a vector component times {scale} has {np.abs(x).max():.3g}, which is no exact whole number")
+        yield x
 
 
 def _pack(scale: int, rows: int):
@@ -41,8 +47,9 @@ def _pack(scale: int, rows: int):
 
         def packed(dims: int, pairs: list) -> dict:
             data = np.array([x for _, x in pairs]).reshape(len(pairs), dims)
+            kind = np.int32 if np.abs(data).max(initial=0) < 2**31 else np.int64
             ids = np.array([i for i, _ in pairs], np.int64)
-            return {"dims": dims, "ids": ids.tobytes(), "data": data.astype(np.int32).tobytes(), "top": float((data**2).sum(axis=1).max())}
+            return {"dims": dims, "ids": ids.tobytes(), "data": data.astype(kind).tobytes(), "top": float((data**2).sum(axis=1).max())}
 
         for frame in frames:
             for i, x in zip(frame["id"], quantized(frame["vector"], scale), strict=True):
@@ -59,10 +66,19 @@ def _pack(scale: int, rows: int):
 
 def _scores(q: np.ndarray, c: np.ndarray, dims: int, q_ids: np.ndarray, c_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whole-number inner products and which of them pair two different rows."""
-    left, right = (np.frombuffer(x, np.int32).reshape(-1, dims) for x in (q, c))
-    bound = float(np.abs(left, dtype=np.float64).max(initial=0)) * float(np.abs(right, dtype=np.float64).max(initial=0)) * dims
-    kind = np.float64 if bound < 2**53 else np.int64  # doubles are exact up to there, and faster
-    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64), q_ids[:, None] != c_ids[None, :]
+    def unpacked(data: bytes, ids: np.ndarray) -> np.ndarray:
+        return np.frombuffer(data, np.int64 if len(data) == 8 * dims * len(ids) else np.int32).reshape(len(ids), dims)
+
+    left, right = unpacked(q, q_ids), unpacked(c, c_ids)
+    other = q_ids[:, None] != c_ids[None, :]
+    near = left.astype(np.float64) @ right.astype(np.float64).T
+    bound = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * dims
+    if bound < 2**53:  # doubles are exact up to there
+        return near.astype(np.int64), other
+    if (np.abs(near[other]) >= MOST).any():
+        raise ValueError(f"an inner product of about {np.abs(near[other]).max():.3g} is too large for a score")
+    # whole numbers wrap around, so a sum that fits is right whatever its parts were
+    return left.astype(np.int64) @ right.astype(np.int64).T, other
 
 
 def _each_pair(frames: Iterator[pd.DataFrame]):
@@ -114,8 +130,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     ``vectors`` has ``vec_id`` (unique) and ``embedding``.  Scores are inner products of
     floor(``scale`` * x); ties go to the smaller ``vec_id`` and a query never
     matches its own id.  Vectors that are null or hold a null, infinite or NaN component
-    take no part, nor do ones with a scaled component of 2^31 or more; vectors of
-    different lengths don't meet.  Queries with fewer than ``k`` partners get them all.
+    take no part; vectors of different lengths don't meet.  Queries with fewer than ``k``
+    partners get them all.  A score that a long can't hold exactly is an error.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
     asked = rows.where(is_query)
@@ -131,6 +147,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     if top is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # inner products lie within the largest squared length
+    top = min(top, MOST - 1)
     shift = max(0, (2 * math.ceil(top) + 1).bit_length() - ROUND_BITS)
 
     def unpack(frames):
