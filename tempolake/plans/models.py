@@ -11,15 +11,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions import timeparts as tp
-from tempolake.operators.ranking import top_k_per_group
 from tempolake.plans import activity
 from tempolake.plans.star import known_users
-from tempolake.session import shared_dir, stored
+from tempolake.session import stored
 
 SEED = 7
 
@@ -134,46 +132,57 @@ def cluster_listeners(log: DataFrame, users: DataFrame, k: int = 5) -> DataFrame
     )
 
 
-def _dense_ids(values: DataFrame, col: str, out: str) -> DataFrame:
-    """Consecutive integer ids for the distinct values of a column, assigned without the driver.
+# Of the newer player's log: how much, how long at a stretch, and what else than playing.
+PLAYER_FEATURES = ["events", "plays", "sessions", "session_events", "session_plays", "longest", "hours", "variety", "likes", "adds", "days"]
 
-    The table is stored: the order of distinct values may differ between two evaluations.
-    """
-    distinct = values.select(col).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return stored(indexed.toDF(f"{col} string, {out} int"), f"ids-{out}")
 
+def player_features(player_log: DataFrame) -> DataFrame:
+    """One row per known user of the newer player; no feature looks at a level."""
+    events = known_users(player_log).drop("level").distinct()
+    sessions = events.groupBy("userId", "sessionId").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("page") == "play", 1)).alias("plays"),
+        F.coalesce(F.sum(F.when(F.col("page") == "play", F.col("length"))), F.lit(0.0)).alias("seconds"),
+        F.count(F.when(F.col("page") == "like", 1)).alias("likes"),
+        F.count(F.when(F.col("page") == "add_to_list", 1)).alias("adds"),
+        F.min(tp.utc_date("ts")).alias("day"),
+    )
+    users = sessions.groupBy("userId").agg(
+        F.log1p(F.sum("n")).alias("events"),
+        F.log1p(F.sum("plays")).alias("plays"),
+        F.log1p(F.count(F.lit(1))).alias("sessions"),
+        F.log1p(F.avg("n")).alias("session_events"),
+        F.log1p(F.avg("plays")).alias("session_plays"),
+        F.log1p(F.max("plays")).alias("longest"),
+        F.log1p(F.sum("seconds") / 3600).alias("hours"),
+        (F.sum("likes") / F.sum("n")).alias("likes"),
+        (F.sum("adds") / F.sum("n")).alias("adds"),
+        F.log1p(F.count_distinct("day")).alias("days"),
+    )
+    songs = events.where("page = 'play'").groupBy("userId").agg((F.approx_count_distinct("song_id", 0.02) / F.count(F.lit(1))).alias("variety"))
+    return users.join(songs, "userId", "left").fillna(0.0, ["variety"])
 
-def recommend_songs(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10) -> DataFrame:
-    """Ten catalog songs per user that the user never played, from implicit-feedback ALS.
 
-    Every user's candidates are its ``k + played`` best songs, which always
-    hold ``k`` unplayed ones; users are scored in tiers of similar play
-    counts so no tier asks for far more candidates than it needs.
+def predict_paid_users_quality(player_log: DataFrame) -> DataFrame:
+    """Subscription scores of the users whose id ends in 0 or 5, learned from the others' behaviour and levels.
+
+    A user's level is that of their newest event; of several at that instant 'paid' counts.
+    Users without a level are left out.
     """
-    plays = fact.where(F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("song_id").isNotNull())
-    counts = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    users = _dense_ids(counts, "user_id", "u")
-    songs = _dense_ids(counts, "song_id", "s")
-    shared_dir(fact.sparkSession)  # ALS and the ratings checkpoint into the shared folder
-    ratings = counts.join(users, "user_id").join(songs, "song_id").checkpoint()
-    als = ALS(
-        userCol="u", itemCol="s", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=max_iter,
-        regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop", checkpointInterval=5,
-    )
-    model = als.fit(ratings)
-    played = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("n_played"))
-    # tiers by powers of two of the played count; one row per tier reaches the driver
-    tiers = played.withColumn("tier", F.ceil(F.log2(F.col("n_played") + 1)).cast("int"))
-    tier_max = {r["tier"]: r["m"] for r in tiers.groupBy("tier").agg(F.max("n_played").alias("m")).collect()}
-    recs = None
-    for tier, m in sorted(tier_max.items()):
-        subset = tiers.where(F.col("tier") == tier).select("u")
-        part = model.recommendForUserSubset(subset, int(m) + k)
-        recs = part if recs is None else recs.unionByName(part)
-    flat = recs.select("u", F.posexplode("recommendations").alias("_pos", "_r")).select(
-        "u", F.col("_r.s").alias("s"), F.col("_r.rating").alias("score"), "_pos"
+    known = known_users(player_log).where("ts IS NOT NULL AND level IS NOT NULL")
+    newest = F.max(F.struct("ts", (F.col("level") == "paid").alias("paid")))
+    labels = known.groupBy("userId").agg(newest["paid"].alias("is_paid"))
+    data = stored(player_features(player_log).join(labels, "userId").withColumn("label", F.col("is_paid").cast("double")), "player-features")
+    tested = F.col("userId").endswith("0") | F.col("userId").endswith("5")
+    learned = data.where(~tested)
+    if learned.select("label").distinct().count() < 2:  # nothing to tell apart
+        return data.where(tested).select(F.col("userId").alias("user_id"), "is_paid", F.lit(0.5).alias("score"))
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=PLAYER_FEATURES, outputCol="_raw", handleInvalid="keep"),
+            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        ]
     )
-    unplayed = flat.join(ratings.select("u", "s"), ["u", "s"], "left_anti")
-    best = top_k_per_group(unplayed, ["u"], [F.col("score").desc(), F.col("s").asc()], k)
-    return best.join(users, "u").join(songs, "s").select("user_id", "rank", "song_id", "score")
+    scored = pipe.fit(learned).transform(data.where(tested))
+    return scored.select(F.col("userId").alias("user_id"), "is_paid", vector_to_array("probability")[1].alias("score"))

@@ -7,7 +7,9 @@ as strings on read-back and saves a full pass over JSON input.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -131,6 +133,9 @@ NEWEST_EVENTS = _struct(("userId", S), ("firstName", S), ("lastName", S), ("gend
 REJECTED_LINES = _struct(("src_path", S), ("line_no", L), ("reason", S), ("arrived_at", TimestampNTZType()), ("line", S))
 REJECTED_FILES = _struct(("src_path", S), ("reason", S), ("arrived_at", TimestampNTZType()), ("body", S))
 
+# One sketch of the known users of each UTC day.
+DAILY_AUDIENCE = _struct(("day", DateType()), ("audience", BinaryType()))
+
 TABLE_SCHEMAS = {
     "dim_song": DIM_SONG,
     "dim_artist": DIM_ARTIST,
