@@ -1,12 +1,13 @@
 """Interleave sources to target weights by Pfair scheduling.
 
-Each source is cut into blocks of about equal text.  A source with weight w owes its
-k-th block (from zero) between slot k / w, its release, and slot (k + 1) / w, its
-deadline.  Filling every slot with the released block of the earliest deadline meets
-all deadlines, so at any point each source is less than one block off its target.
-
-Weights are whole slots per cycle, so one cycle fixes the whole order: block k of a
-source takes the slot of its k-th turn, cycle after cycle.
+The corpus is cut into blocks of equal text, about as many as ``slots``.  A source with
+weight w owes its k-th block (from zero) between slot k / w, its release, and slot
+(k + 1) / w, its deadline.  Filling every slot with the released block of the earliest
+deadline meets all deadlines, so at any point of the run each source is less than one
+block off its target.
+
+Weights are used as they are over the whole run, so nothing adds up from part to part.  The
+order of the blocks has one row per slot and is made in one task; documents never go there.
 """
 
 from __future__ import annotations
@@ -15,94 +16,119 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempolake.llm.texts import whole_text
+from tempolake.session import stored
 
-#: Parts that a source's documents are dealt into, so that no source is ordered in one task.
-PARTS = 1024
+#: Rows that one part of a source holds on average, so that no source is ordered in one task.
+PART_ROWS = 20_000
+#: Weights are whole multiples of one over this; products with block numbers still fit a long.
+UNIT = 1 << 40
+_LAST = 1 << 60
+_NEVER = 1 << 62
+_STEPS = 64
 
 
 def _size(chars: Column | None) -> Column:
     """Characters of a row, and one more so that empty texts take a place, too."""
-    return (F.char_length(whole_text()) if chars is None else chars) + 1
+    return (F.char_length(whole_text()) if chars is None else chars).cast("long") + 1
 
 
-def turns(
-    docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.7, cycle: int = 1000, chars: Column | None = None
-) -> DataFrame:
-    """``source, quota, turns``: the slots of each source in one cycle, in order.
+def weighed(sizes: DataFrame, weights: dict[str, float] | None = None, power: float = 0.7) -> DataFrame:
+    """Add ``weight``, the share of ``UNIT`` that each row of ``source, chars`` is to have.
 
-    Without ``weights`` a source weighs its characters to the ``power``; with them,
-    sources that are not named or not above zero get the fewest slots.  Every
-    source has one slot at least, so there may be ``cycle`` sources at most; more
-    are an error.  A null source is a source of its own.
+    Without ``weights`` it follows the characters to the ``power``.  With them, sources that
+    are not named or not above zero weigh nothing: they come when the others have run out.
     """
-    sizes = docs.groupBy("source").agg(F.sum(_size(chars)).cast("double").alias("chars"))
     if weights is None:
         weight: Column = F.pow("chars", F.lit(power))
     else:
         pairs = [F.lit(x) for name, w in weights.items() for x in (name, float(w))]
-        weight = F.greatest(F.coalesce(F.create_map(*pairs)[F.col("source")], F.lit(0.0)) if pairs else F.lit(1.0), F.lit(1e-9))
-    # one row from here on: the sources, which the check below bounds by the slots of a cycle
-    listed = sizes.select("source", weight.alias("w")).groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "w"))).alias("s"))
-    listed = listed.where(F.size("s") > 0).withColumn(
-        "s", F.when(F.size("s") <= cycle, F.col("s")).otherwise(F.raise_error(F.lit(f"more than {cycle} sources: raise cycle")))
-    )
-    return (
-        listed.selectExpr("s", "aggregate(s, 0D, (a, x) -> a + x.w) AS w")
-        # one slot each, the rest by weight, and what rounding leaves to the largest fractions
-        .selectExpr("s", f"transform(s, x -> ({cycle} - size(s)) * x.w / w) AS due")
-        .selectExpr("s", "due", f"{cycle} - size(s) - aggregate(due, 0L, (a, x) -> a + floor(x)) AS spare")
-        .selectExpr("s", "due", "slice(array_sort(transform(due, (x, i) -> struct(floor(x) - x AS f, i AS i))), 1, int(spare)).i AS more")
-        .selectExpr("s", "transform(due, (x, i) -> int(1 + floor(x) + int(array_contains(more, i)))) AS q")
-        .selectExpr(
-            "s", "q",
-            f"""aggregate(sequence(0, {cycle - 1}),
-                named_struct('done', transform(q, x -> 0), 'turn', cast(array() AS array<int>)),
-                (a, slot) -> transform(array(array_min(filter(
-                    transform(q, (x, i) -> CASE WHEN a.done[i] < x AND a.done[i] * {cycle} div x <= slot
-                        THEN struct(((a.done[i] + 1) * {cycle} + x - 1) div x AS deadline, i AS i) END),
-                    x -> x IS NOT NULL)).i),
-                  next -> named_struct('done', transform(a.done, (x, i) -> x + int(i = next)), 'turn', concat(a.turn, array(next))))[0]
-            ).turn AS turn""",
-        )
-        .selectExpr("s", "q", "turn", "posexplode(s) AS (i, x)")
-        .selectExpr("x.source AS source", "q[i] AS quota", f"filter(sequence(0, {cycle - 1}), t -> turn[t] = i) AS turns")
-    )
+        weight = F.greatest(F.coalesce(F.create_map(*pairs)[F.col("source")], F.lit(0.0)) if pairs else F.lit(1.0), F.lit(0.0))
+    every = F.sum("_w").over(Window.partitionBy())
+    share = F.when(every > 0, F.col("_w") / every).otherwise(0.0)
+    return sizes.withColumn("_w", weight).withColumn(
+        "weight", F.when(F.col("_w") > 0, F.greatest(F.round(share * UNIT).cast("long"), F.lit(1))).otherwise(0)
+    ).drop("_w")
+
+
+def schedule(sources: DataFrame) -> DataFrame:
+    """``source, block, slot``: the slot of every block, for sources with a ``weight`` (of ``UNIT``) and a number of ``blocks``.
+
+    When a source has run out, the others go on in the same proportion to each other: if no
+    block is released, the one with the next release goes on.  The first of equal deadlines
+    is that of the source that comes first by name, null before all.
+    """
+    # one row from here on: the sources
+    listed = sources.where("blocks > 0").groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "weight", "blocks"))).alias("s"))
+    listed = listed.where(F.size("s") > 0).selectExpr("s", "aggregate(s, 0L, (a, x) -> a + x.blocks) AS n")
+
+    def block(i: str, k: str) -> str:
+        """A source's block with its deadline and release; one after its last is never due."""
+        times = f"(({k} + 1) * {UNIT} + s[{i}].weight - 1) div s[{i}].weight", f"{k} * {UNIT} div s[{i}].weight"
+        due, free = (f"CASE WHEN {k} >= s[{i}].blocks THEN {_NEVER}L WHEN s[{i}].weight = 0 THEN {_LAST}L + {k} ELSE {x} END" for x in times)
+        return f"named_struct('due', {due}, 'free', {free}, 'i', {i}, 'k', {k})"
+
+    def turned(blocks: str) -> str:
+        """The same blocks with the release before the deadline, which is how they are then sorted, and back."""
+        return f"transform({blocks}, x -> named_struct('free', x.free, 'due', x.due, 'i', x.i, 'k', x.k))"
+
+    def back(blocks: str) -> str:
+        return f"transform({blocks}, x -> named_struct('due', x.due, 'free', x.free, 'i', x.i, 'k', x.k))"
+
+    turns = "array<struct<i: int, block: bigint, slot: bigint>>"
+    chosen = f"coalesce(array_min(filter(a.next, x -> x.free <= a.slot)), {back(f'array(array_min({turned("a.next")}))')}[0])"
+    step = f"""transform(array({chosen}), c -> named_struct(
+        'next', transform(a.next, x -> CASE WHEN x.i = c.i THEN {block("x.i", "(x.k + 1)")} ELSE x END),
+        'slot', a.slot + 1, 'out', concat(a.out, array(named_struct('i', c.i, 'block', c.k, 'slot', a.slot)))))[0]"""
+    # Slots are filled in short runs.  Of the released blocks only the first by deadline can have a turn within
+    # one, and of the others only those released by its end or first by release; the rest needn't be looked at.
+    ready = "array_sort(filter(b.next, x -> x.free <= b.slot))"
+    coming = f"array_sort({turned('filter(b.next, x -> x.free > b.slot)')})"
+    split = f"transform(array(named_struct('r', {ready}, 'c', {coming})), v -> named_struct('r', v.r, 'c', v.c, 'm', {_STEPS} + size(filter(v.c, x -> x.free <= b.slot + {_STEPS}))))[0]"
+    run = f"""transform(array({split}), v -> transform(array(aggregate(sequence(1L, least({_STEPS}L, n - r * {_STEPS})),
+            named_struct('next', concat(slice(v.r, 1, {_STEPS}), {back('slice(v.c, 1, v.m)')}), 'slot', b.slot, 'out', cast(array() AS {turns})), (a, j) -> {step})),
+          a -> named_struct('next', concat(a.next, slice(v.r, {_STEPS + 1}, size(v.r)), {back('slice(v.c, v.m + 1, size(v.c))')}),
+            'slot', a.slot, 'runs', concat(b.runs, array(a.out))))[0])[0]"""
+    start = f"named_struct('next', transform(s, (x, i) -> {block('i', '0L')}), 'slot', 0L, 'runs', cast(array() AS array<{turns}>))"
+    filled = listed.selectExpr("s", f"explode(aggregate(sequence(0L, (n - 1) div {_STEPS}), {start}, (b, r) -> {run}).runs) AS run")
+    return filled.selectExpr("s", "inline(run)").selectExpr("s[i].source AS source", "block", "slot")
 
 
 def mixed(
-    docs: DataFrame,
-    weights: dict[str, float] | None = None,
-    power: float = 0.7,
-    cycle: int = 1000,
-    block_chars: int = 65_536,
-    chars: Column | None = None,
+    docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.7, slots: int = 100_000, chars: Column | None = None
 ) -> DataFrame:
-    """All rows and columns of ``docs`` with ``_block``, ``_slot`` and ``_place``; sort by the last two for the mixed order.
+    """``row, block, slot, place`` of every row of ``docs``, ``row`` holding its columns; sort by ``slot`` and ``place``.
 
-    Documents of a source stand in the order of a hash of their id.  A document
-    belongs to the block in which it starts, so one longer than a block leaves the
-    next ones to itself.  Every row is there once.  ``chars`` gives the length of a text; without it, ``text`` is measured.  When a source has run out, its slots stay empty
-    and the others go on in the same proportion to each other.
+    Documents of a source stand in the order of a hash of their id.  A document belongs to
+    the block in which it starts, so one longer than a block leaves the next ones to itself.
+    Every row is there once, and a null source is a source of its own.  ``chars`` gives the
+    length of a text; without it, ``text`` is measured.
     """
-    order = turns(docs, weights, power, cycle, chars)
     mix = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-    keyed = docs.withColumns({"_mix": mix, "_part": F.pmod(mix, F.lit(PARTS)), "_chars": _size(chars)})
-    own = Window.partitionBy("source", "_part").orderBy("_mix", "doc_id", "_chars").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = keyed.groupBy("source", "_part").agg(F.sum("_chars").alias("_sum"))
-    starts = sums.select(F.col("source").alias("_s"), F.col("_part").alias("_p"), F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
-    order = order.select(F.col("source").alias("_o"), "quota", "turns")
-    # a row per source and part, with the turns: at most PARTS rows for each of at most ``cycle`` sources
-    starts = starts.join(F.broadcast(order), F.col("_s").eqNullSafe(F.col("_o"))).drop("_o")
-    placed = keyed.withColumn("_place", F.coalesce(F.sum("_chars").over(own), F.lit(0)))
-    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
-    placed = placed.withColumn("_place", F.col("_place") + F.col("_start")).withColumn("_block", F.expr(f"_place div {block_chars}"))
-    slot = F.expr(f"(_block div quota) * {cycle} + turns[int(_block % quota)]")
-    return placed.withColumn("_slot", slot).select(*[F.col(f"`{c}`") for c in docs.columns], "_block", "_slot", "_place")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", mix.alias("mix"), _size(chars).alias("chars"))
+    n = docs.count()
+    parts = 1 + n // PART_ROWS
+    rows = rows.withColumn("part", F.pmod("mix", F.lit(parts)))
+    # one row per source and part, with the characters before it
+    sums = stored(rows.groupBy("source", "part").agg(F.sum("chars").alias("chars")), "mixing-parts")
+    total = sums.agg(F.sum("chars")).first()[0] or 0
+    # there is no use for more blocks than documents
+    block = -(-total // max(1, min(slots, n))) or 1
+    sources = sums.groupBy("source").agg(F.sum("chars").alias("chars"))
+    # the last document of a source starts before its last character
+    turns = schedule(weighed(sources, weights, power).withColumn("blocks", F.expr(f"(chars + {block - 1}) div {block}")))
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(F.col("source").alias("s"), F.col("part").alias("p"), F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("start"))
+
+    own = Window.partitionBy("source", "part").orderBy("mix", "doc_id", "chars").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("place", F.coalesce(F.sum("chars").over(own), F.lit(0)))
+    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+    placed = placed.withColumn("place", F.col("place") + F.col("start")).withColumn("block", F.expr(f"place div {block}"))
+    # a row per slot, so its size is known: ``slots`` and one more for each source
+    turns = F.broadcast(turns.toDF("s", "b", "slot"))
+    return placed.drop("s").join(turns, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).select("row", "block", "slot", "place")
 
 
 def mixed_order(docs: DataFrame) -> DataFrame:
     """``doc_id, source, n_chars, block, slot, place`` of every row; ``slot`` then ``place`` give the mixed order."""
     sizes = docs.select("doc_id", "source", F.char_length(whole_text()).cast("long").alias("n_chars"))
-    placed = mixed(sizes, chars=F.col("n_chars"))
-    return placed.select("doc_id", "source", "n_chars", F.col("_block").alias("block"), F.col("_slot").alias("slot"), F.col("_place").alias("place"))
+    return mixed(sizes, chars=F.col("n_chars")).select("row.*", "block", "slot", "place")

@@ -117,7 +117,8 @@ def masked(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     found = find_secrets(docs).select("_key", F.filter("spans", lambda x: x["rank"] != len(KINDS) - 1).alias("_spans"))
     # equal rows share a key and spans; only texts with something to mask are looked up
     found = found.where(F.size("_spans") > 0).groupBy("_key").agg(F.first("_spans").alias("_spans")).withColumnRenamed("_key", "_k")
-    joined = docs.join(found, F.xxhash64("doc_id", whole_text()) == F.col("_k"), "left")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    joined = docs.select(row, "text", F.xxhash64("doc_id", whole_text()).alias("_own")).join(found, F.col("_own") == F.col("_k"), "left")
     quoted = mask.replace("\\", "\\\\").replace("'", "\\'")
     hidden = F.expr(
         f"""CASE WHEN _spans IS NULL THEN text ELSE transform(array(aggregate(_spans,
@@ -126,4 +127,4 @@ def masked(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
                 CASE WHEN x.start < a.at THEN a.out ELSE concat(a.out, array(substring(text, a.at + 1, x.start - a.at), '{quoted}')) END) END)),
             a -> concat(array_join(a.out, ''), substring(text, a.at + 1)))[0] END"""
     )
-    return joined.withColumn("text", hidden).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return joined.select(F.col("row").withField("text", hidden).alias("row")).select("row.*")
