@@ -41,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in an order that interleaves the sources to their weights."""
-    return mixed(docs).orderBy("_slot", "_place").select(*docs.columns)
+    return mixed(docs).orderBy("slot", "place").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
