@@ -19,7 +19,7 @@ from tempolake.llm.texts import whole_text
 from tempolake.session import stored
 
 #: Rows that one part of a source holds on average, so that no source is ordered in one task.
-PART_ROWS = 20_000
+PART_ROWS = 2_000
 #: Weights are whole multiples of one over this; products with block numbers still fit a long.
 UNIT = 1 << 40
 _LAST = 1 << 60
