@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempolake.plans import build, deliveries, star
+from tempolake.plans import build, compact, deliveries, star
 from tempolake.session import run_dir, stored
 from tempolake.sources.feeds import Feeds
 from tempolake.sources.lake import Lake
@@ -143,6 +143,12 @@ def ingest_log_delivery(spark: SparkSession, data_dir: str, out_root: str | None
     return lake.read("fact_songplay")
 
 
+def compact_lake_files(spark: SparkSession, data_dir: str, out_root: str | None = None, file_rows: int = 2000) -> DataFrame:
+    """Ingest a delivery, then merge the fact's files so that lookups read few; one row per new file."""
+    lake, _, _ = _ingest(spark, data_dir, out_root or run_dir(spark, "log-ingest"))
+    return compact.compact_fact(lake, file_rows)
+
+
 def merge_fact_months(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Ingest a delivery rewriting only changed months; report rows and rewrites per month."""
     _, old_counts, added = _ingest(spark, data_dir, out_root or run_dir(spark, "log-ingest"))

@@ -160,6 +160,35 @@ def load_delivery(lake: Lake, lines: DataFrame, files: DataFrame | None = None)
     _add_rows(lake, "loaded_files", names.distinct())
 
 
+def load_player_log(lake: Lake, player_log: DataFrame) -> None:
+    """Add the newer player's plays, users and instants, which name songs and artists by id.
+
+    Only plays of known songs and artists count, each once.  Loading the log again changes
+    nothing.  A later change of the older player's events rewrites months from these alone;
+    load this log again after it.
+    """
+    wall = tp.utc_wall_time("ts")
+    plays = player_log.where("page = 'play' AND ts IS NOT NULL").select("ts", "userId", "level", "song_id", "artist_id", "sessionId").distinct()
+    plays = plays.join(lake.read("dim_song").select("song_id"), "song_id", "left_semi").join(lake.read("dim_artist").select("artist_id"), "artist_id", "left_semi")
+    rows = plays.withColumnsRenamed({"userId": "user_id", "sessionId": "session_id"}).withColumns(
+        {"year": tp.year_of(wall).cast("int"), "month": tp.month_of(wall).cast("int"), **{c: F.lit(None).cast("string") for c in ("location", "userAgent")}}
+    )
+    events = player_log.where(F.col("ts").isNotNull()).select("ts").distinct()
+    for table, new in (("fact_songplay", rows), ("dim_time", star.dim_time(events))):
+        new = stored(new.select(*schemas.TABLE_SCHEMAS[table].names), table)
+        held = lake.read(table).where(_within(_months(new)))
+        fresh = stored(new.subtract(held), table)
+        months = _months(fresh)
+        if months:
+            lake.overwrite_partitions(table, held.where(_within(months)).unionByName(fresh))
+
+    newest = F.max(F.struct("ts", "level"))["level"].alias("level")
+    users = star.known_users(player_log).groupBy(F.col("userId").alias("user_id")).agg(newest)
+    added = stored(users.join(lake.read("dim_user"), "user_id", "left_anti"), "player-users")
+    if not added.isEmpty():
+        lake.write("dim_user", lake.read("dim_user").unionByName(added, allowMissingColumns=True), lake.manifest("dim_user")["partition_by"])
+
+
 def withdraw_files(lake: Lake, pattern: str) -> None:
     """Take the delivered log files that match the glob back out, as if they had never been loaded."""
     chosen = F.coalesce(matches_glob("src_path", pattern), F.lit(False))

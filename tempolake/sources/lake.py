@@ -170,8 +170,12 @@ class Lake:
         snapshot: str | None = None,
         extra: dict | None = None,
         rebalance: bool = True,
+        file_rows: int | None = None,
     ) -> dict:
-        """Replace a table: write a full snapshot, then commit it in the manifest."""
+        """Replace a table: write a full snapshot, then commit it in the manifest.
+
+        ``file_rows`` is the most rows a file may hold.
+        """
         schema = schemas.TABLE_SCHEMAS.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -186,6 +190,8 @@ class Lake:
         if self.manifest(table) and path in [f["path"] for f in self._folders(table)]:
             path = f"{path}-{uuid.uuid4().hex[:8]}"  # readers still use the committed folder
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if file_rows:
+            writer = writer.option("maxRecordsPerFile", file_rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
