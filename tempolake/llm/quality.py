@@ -3,20 +3,21 @@
 A document's strength is a linear function of how its text looks: the shares
 of its byte values and a few figures on its words and lines.  Weights come from
 preference pairs, one good and one bad document each, by logistic loss on the
-difference of their features.  The cut between good and bad is the quantile
-of the training strengths that equals the share of bad documents.
+difference of their features.  The cut between good and bad is a quantile of the
+strengths of all labelled documents: the one that equals the share of bad ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.llm.texts import fold, whole_text
+from tempolake.session import stored
 
 N_FEATURES = 256 + 7
 
@@ -53,9 +54,9 @@ class QualityModel:
     cut: float
     cut_score: float
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        shift = np.log(self.cut_score / (1 - self.cut_score))
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights - self.cut + shift, -50, 50)))
+    def score(self, strength: Column) -> Column:
+        shift = float(np.log(self.cut_score / (1 - self.cut_score)))
+        return 1 / (1 + F.exp(-(strength - F.lit(self.cut) + F.lit(shift))))
 
 
 def fit_pairs(
@@ -84,17 +85,19 @@ def fit_pairs(
     return QualityModel(weights, float(strength[order][at]), cut_score)
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> tuple[DataFrame, dict[int, int]]:
-    """Texts of up to about ``per_label`` documents of each label, chosen by a hash of their id; and all label counts.
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, _label``, one row per document.
 
     ``labels`` has unique ``doc_id`` values or repeats that agree; of repeats that
     differ the smaller label counts, and null labels are left out.
     """
-    known = (
-        labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min(F.col(label).cast("int")).alias("_label"))
-    )
+    usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    return usable.groupBy("doc_id").agg(F.min(F.col(label).cast("int")).alias("_label"))
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> tuple[DataFrame, dict[int, int]]:
+    """Texts of up to about ``per_label`` documents of each label, chosen by a hash of their id; and all label counts."""
+    known = known_labels(labels, label)
     counts = {r["_label"]: r["n"] for r in known.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
     rate = F.lit(0.0)
     for value, n in counts.items():
@@ -121,20 +124,32 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 8_000, cu
     return fit_pairs(*kinds, counts.get(0, 0) / max(1, sum(counts.values())), cut_score)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score, predicted`` for every row; null and empty texts get the score of a text without words."""
+def strengths(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id, strength`` of every row; null and empty texts have the strength of a text without words."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        parts = [model.score(features(texts.iloc[i : i + 1000].tolist())) for i in range(0, len(texts), 1000)]
+    def strength(texts: pd.Series) -> pd.Series:
+        parts = [features(texts.iloc[i : i + 1000].tolist()) @ model.weights for i in range(0, len(texts), 1000)]
         return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
-    scored = docs.select("doc_id", score(whole_text()).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= model.cut_score).cast("int"))
+    return docs.select("doc_id", strength(whole_text()).alias("strength"))
+
+
+def with_cut(model: QualityModel, scored: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model with its cut taken over all labelled documents in ``scored``; without both labels it stays as it is."""
+    known = scored.join(known_labels(labels, "quality"), "doc_id")
+    bad = known.agg(F.avg(1 - F.col("_label"))).first()[0]
+    if not bad or bad == 1:
+        return model
+    cut = known.agg(F.percentile_approx("strength", F.lit(bad), F.lit(100_000))).first()[0]
+    return replace(model, cut=float(cut))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold: int = 0) -> DataFrame:
     """Score every document with a model that never saw labels of the held-out fold."""
-    model = train_quality(docs, labels.where(fold("doc_id", folds) != held_out_fold))
-    scored = score_quality(docs, model)
-    return scored.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), "score", "predicted")
+    taught = labels.where(fold("doc_id", folds) != held_out_fold)
+    model = train_quality(docs, taught)
+    scored = stored(strengths(docs, model), "quality-strengths")
+    model = with_cut(model, scored, taught)
+    out = scored.select("doc_id", (fold("doc_id", folds) == held_out_fold).alias("held_out"), model.score(F.col("strength")).alias("score"))
+    return out.withColumn("predicted", (F.col("score") >= model.cut_score).cast("int"))
