@@ -1,4 +1,4 @@
-"""Removal of passages that stand earlier in the corpus, by seed and extend.
+"""Removal of passages that stand earlier in the corpus, by windows gathered under seeds.
 
 Every run of ``length`` words (a window) that also starts earlier, in a document with a
 smaller id or further up in the same one, is repeated; words under any repeated
@@ -10,8 +10,8 @@ so they are gathered under seeds first:
    stretch of windows under one seed is one row.
 2. Seeds that occur once can't lie in a repeated window and drop out.
 3. Stretches that are equal as a whole are repeats of their first occurrence.
-4. Where a seed stands in different stretches, the match is extended from the seed to
-   both sides window by window, between the first occurrences of these stretches only.
+4. Where a seed stands in different stretches, the windows of the first occurrence of
+   each stretch are compared by hash; overlapping repeated windows give the passage.
 
 No step forms pairs of documents, and counts and minima are combined before each
 shuffle, so a passage that a third of all documents share costs one row per document.

@@ -1,6 +1,6 @@
 """Document fingerprints that show how much two versions of a text share.
 
-A fingerprint is an invertible Bloom lookup table of the text's paragraphs.  Each
+A fingerprint is a small invertible Bloom lookup table of the text's paragraphs.  Each
 distinct paragraph has a 64-bit key, which is added to three cells; a cell holds the
 number of its keys and their exclusive or.  Subtracting the cells of two texts
 cancels the paragraphs that both have.  What is left is peeled: a cell with a single
@@ -8,8 +8,8 @@ key gives that key away, which frees other cells, until all are empty and the
 differing paragraphs are known.  If cells stay full, the tables were too small for the
 difference, and larger ones are tried.
 
-For comparison, keys are dealt into groups of about eight, each with tables of its
-own, so long texts cost in proportion to their length.  Paragraphs end at line breaks and
+Comparisons make their own tables from the keys of both texts, because the small table
+of a fingerprint can't hold many differences.  Keys are dealt into groups of about eight, so long texts cost in proportion to their length.  Paragraphs end at line breaks and
 at ends of sentences, so a text of one line has parts to compare, too.
 """
 
