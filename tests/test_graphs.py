@@ -56,7 +56,7 @@ def _play_sequences(d):
         e = dict(zip(cols, r))
         if e["userId"] and e["sessionId"] is not None and e["page"] == "play" and e["artist"] is not None:
             seqs[(e["userId"], e["sessionId"])].append(e)
-    key = lambda e: tuple((0, 0) if e[k] is None else (1, e[k]) for k in ("itemInSession", "ts", "artist"))
+    key = lambda e: tuple((0, 0) if e[k] is None else (1, e[k]) for k in ("itemInSession", "ts", "artist"))
     return [sorted(v, key=key) for v in seqs.values()]
 
 
