@@ -11,6 +11,7 @@ in changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -70,6 +71,8 @@ def start_lake(lake: Lake, catalog: DataFrame, log: DataFrame) -> None:
     lake.write("newest_events", _newest(events))
     for table in ("rejected_lines", "rejected_files", "loaded_files", "erased_users"):
         lake.write(table, lake.spark.createDataFrame([], schemas.TABLE_SCHEMAS[table]))
+    none = lake.spark.createDataFrame([], schemas.FACT_CHANGES)
+    lake.write("fact_changes", none, ["delivery"], extra={"fact_version": lake.version("fact_songplay")})
 
 
 def _add_rows(lake: Lake, table: str, rows: DataFrame) -> None:
@@ -160,6 +163,25 @@ def load_delivery(lake: Lake, lines: DataFrame, files: DataFrame | None = None)
     _add_rows(lake, "loaded_files", names.distinct())
 
 
+def record_changes(lake: Lake, delivery: date) -> None:
+    """Add to ``fact_changes`` what became of the fact since changes were last recorded, under the date of a delivery.
+
+    There is one row per distinct fact row whose number of copies changed, with the difference
+    as ``delta``.  The table remembers up to which version of the fact it reaches, so
+    a run that stopped between load and record is made up for by the next one.
+    """
+    since, now = lake.manifest("fact_changes").get("fact_version") or 1, lake.version("fact_songplay")
+    if since == now:
+        return
+    columns = schemas.FACT_CHANGES.names
+    new = stored(lake.row_changes("fact_songplay", since).withColumn("delivery", F.lit(delivery)).select(*columns), "fact-changes")
+    if new.isEmpty():
+        return
+    held = lake.read("fact_changes").where(F.col("delivery") == F.lit(delivery))
+    summed = held.unionByName(new).groupBy(*columns[:-1]).agg(F.sum("delta").alias("delta")).where("delta != 0")
+    lake.overwrite_partitions("fact_changes", summed, [f"delivery={delivery}"], extra={"fact_version": now})
+
+
 def load_player_log(lake: Lake, player_log: DataFrame) -> None:
     """Add the newer player's plays, users and instants, which name songs and artists by id.
 

@@ -136,12 +136,15 @@ REJECTED_FILES = _struct(("src_path", S), ("reason", S), ("arrived_at", Timestam
 # One sketch of the known users of each UTC day.
 DAILY_AUDIENCE = _struct(("day", DateType()), ("audience", BinaryType()))
 
+FACT_CHANGES = StructType([StructField("delivery", DateType()), *FACT_SONGPLAY.fields, StructField("delta", LongType())])
+
 TABLE_SCHEMAS = {
     "dim_song": DIM_SONG,
     "dim_artist": DIM_ARTIST,
     "dim_user": DIM_USER,
     "dim_time": DIM_TIME,
     "fact_songplay": FACT_SONGPLAY,
+    "fact_changes": FACT_CHANGES,
     "source_events": SOURCE_EVENTS,
     "source_records": SOURCE_RECORDS,
     "newest_events": NEWEST_EVENTS,

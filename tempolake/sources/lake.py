@@ -147,17 +147,20 @@ class Lake:
     def _manifest_dir(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/_manifests/{table}"
 
-    def manifest(self, table: str) -> dict | None:
-        """The latest committed manifest of a table, or None."""
-        seqs = sorted(int(n.split(".")[0]) for n in _list_names(self.spark, self._manifest_dir(table)) if n.endswith(".json") and n.split(".")[0].isdigit())
-        if not seqs:
-            return None
-        text = _read_text(self.spark, f"{self._manifest_dir(table)}/{seqs[-1]:08d}.json")
+    def version(self, table: str) -> int:
+        """The number of the latest committed version of a table; 0 if there is none."""
+        names = [n.split(".")[0] for n in _list_names(self.spark, self._manifest_dir(table)) if n.endswith(".json")]
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
+    def manifest(self, table: str, version: int | None = None) -> dict | None:
+        """The manifest of a committed version of a table (default: the latest), or None."""
+        version = version or self.version(table)
+        text = _read_text(self.spark, f"{self._manifest_dir(table)}/{version:08d}.json") if version else None
         return json.loads(text) if text else None
 
-    def _folders(self, table: str) -> list[dict]:
+    def _folders(self, table: str, version: int | None = None) -> list[dict]:
         """The folders whose files make up the committed table, each with its partitions (None: all)."""
-        m = self.manifest(table)
+        m = self.manifest(table, version)
         if m is None:
             raise FileNotFoundError(f"no committed table {table} under {self.root}")
         return m.get("folders") or [{"path": m["path"], "partitions": None}]
@@ -199,28 +202,52 @@ class Lake:
         return self.commit(table, path, partition_by, extra)
 
     def commit(self, table: str, path: str, partition_by: Sequence[str], extra: dict | None = None) -> dict:
-        current = _list_names(self.spark, self._manifest_dir(table))
-        seqs = [int(n.split(".")[0]) for n in current if n.endswith(".json") and n.split(".")[0].isdigit()]
-        seq = (max(seqs) + 1) if seqs else 1
+        seq = self.version(table) + 1
         manifest = {"table": table, "path": path, "partition_by": list(partition_by), **(extra or {})}
         _write_text(self.spark, f"{self._manifest_dir(table)}/{seq:08d}.json", json.dumps(manifest))
         return manifest
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """A committed table with its declared schema and column order."""
-        schema = schema or schemas.TABLE_SCHEMAS[table]
+    def _read_folders(self, folders: Sequence[dict], schema: StructType) -> DataFrame:
         read = self.spark.read.schema(schema)
         df = None
-        for f in self._folders(table):
+        for f in folders:
             if f["partitions"] is None:
                 part = read.parquet(f["path"])
             else:
                 part = read.option("basePath", f["path"]).parquet(*[f"{f['path']}/{p}" for p in f["partitions"]])
             part = part.select(*[c.name for c in schema.fields])
             df = part if df is None else df.unionByName(part)
-        return df
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def overwrite_partitions(self, table: str, df: DataFrame, emptied: Sequence[str] = ()) -> None:
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """A committed table with its declared schema and column order."""
+        return self._read_folders(self._folders(table), schema or schemas.TABLE_SCHEMAS[table])
+
+    def row_changes(self, table: str, since: int) -> DataFrame:
+        """Rows whose number of copies differs between version ``since`` and the latest one, with the difference as ``delta``.
+
+        Partitions that both versions take from the same folder are not read.
+        """
+        depth = len(self.manifest(table)["partition_by"])
+
+        def parts(version: int | None) -> dict[str, set[str]]:
+            return {
+                f["path"]: set(f["partitions"] or _partition_dirs(self.spark, f["path"], depth))
+                for f in self._folders(table, version)
+            }
+
+        old, new = parts(since), parts(None)
+        sides = []
+        for own, other, sign in ((old, new, -1), (new, old, 1)):
+            left = [{"path": path, "partitions": sorted(held - other.get(path, set()))} for path, held in own.items()]
+            rows = self._read_folders([f for f in left if f["partitions"]], schemas.TABLE_SCHEMAS[table])
+            sides.append(rows.withColumn("delta", F.lit(sign).cast("long")))
+        both = sides[0].unionByName(sides[1])
+        return both.groupBy(*schemas.TABLE_SCHEMAS[table].names).agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+    def overwrite_partitions(
+        self, table: str, df: DataFrame, emptied: Sequence[str] = (), extra: dict | None = None
+    ) -> None:
         """Replace only the partitions present in ``df``, and those in ``emptied`` (such as ``year=2019/month=2``).
 
         They are written to a new folder, and the manifest then takes these partitions
@@ -249,7 +276,7 @@ class Lake:
                 folders.append({"path": f["path"], "partitions": kept})
         if new or not folders:
             folders.append({"path": path, "partitions": new or None})
-        self.commit(table, path, cols, {"folders": folders, "layout": m.get("layout"), "build": m.get("build")})
+        self.commit(table, path, cols, {"folders": folders, "layout": m.get("layout"), "build": m.get("build"), **(extra or {})})
 
     def remove_own(self, superseded_only: bool = True) -> None:
         """Delete table folders that this object wrote and later writes replaced, or all that it wrote.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import Counter
 
 import brute
 import pytest
@@ -38,6 +39,31 @@ def test_daily_deliveries_equal_one_build_over_everything(spark, request, which,
         _check(lake, log, catalog)
 
 
+def test_recorded_changes_lead_from_each_fact_to_the_next(spark, small_dir, tmp_path):
+    lake, feeds = jobs._started(spark, small_dir, str(tmp_path), with_lines=False)
+    facts, days = [Counter(map(tuple, lake.read("fact_songplay").collect()))], []
+    for day in jobs._load_by_day(lake, feeds):
+        days.append(day)
+        facts.append(Counter(map(tuple, lake.read("fact_songplay").collect())))
+        if len(days) != 2:  # as if the second run had stopped before it recorded anything
+            upkeep.record_changes(lake, day)
+    got = {}
+    for day, *row, delta in lake.read("fact_changes").collect():
+        got.setdefault(day, {})[tuple(row)] = delta
+
+    def apart(old, new):
+        return {r: new[r] - old[r] for r in old | new if new[r] != old[r]}
+
+    steps = {day: apart(facts[i], facts[i + 1]) for i, day in enumerate(days) if i > 2 or i == 0}
+    steps[days[2]] = apart(facts[1], facts[3])
+    assert got == {day: rows for day, rows in steps.items() if rows}
+    assert got
+    upkeep.load_delivery(lake, feeds.log_lines, feeds.catalog_files)
+    before = lake.version("fact_changes")
+    upkeep.record_changes(lake, days[-1])
+    assert lake.version("fact_changes") == before
+
+
 def test_withdrawn_files_leave_no_trace(spark, small_dir, tmp_path):
     fact = jobs.withdraw_log_files(spark, small_dir, str(tmp_path))
     log = _log_with_delivery(small_dir)
