@@ -80,21 +80,22 @@ def _cells(keys: str, width: int) -> str:
 def _peeled(left: str, right: str, width: int) -> str:
     """Digests that only one of two groups of cells has, with a count of 1 (left) or -1 (right); null if the cells can't tell."""
     start = f"""named_struct('cells', zip_with({left}, {right}, (a, b) -> named_struct('n', a.n - b.n, 'x', a.x ^ b.x)),
-        'found', cast(array() AS array<struct<n: int, x: bigint>>))"""
+        'found', cast(array() AS array<struct<n: int, x: bigint>>), 'open', true)"""
     single = f"array_distinct(filter(s.cells, c -> abs(c.n) = 1 AND {_CHECK.format(x='c.x')}))"
     less = _let("g", f"filter(p, k -> k.c[j div {width}] = j)",
                 "named_struct('n', c.n - aggregate(g, 0, (a, k) -> a + k.n), 'x', aggregate(g, c.x, (a, k) -> a ^ k.x))")
-    # a round without single digests leaves the state as it is
-    turn = _let("f", single, f"""CASE WHEN size(f) = 0 THEN s ELSE named_struct(
+    # a round without single digests is the last one
+    stuck = "named_struct('cells', s.cells, 'found', s.found, 'open', false)"
+    turn = _let("f", single, f"""CASE WHEN size(f) = 0 THEN {stuck} ELSE named_struct(
         'cells', {_let("p", f"transform(f, c -> {_placed('c.x', width, 'c.n')})",
                        f"transform(s.cells, (c, j) -> CASE WHEN {_EMPTY} THEN c ELSE {less} END)")},
-        'found', concat(s.found, f)) END""")
-    return f"aggregate(sequence(1, {ROUNDS}), {start}, (s, r) -> {turn}, s -> CASE WHEN forall(s.cells, c -> {_EMPTY}) THEN s.found END)"
+        'found', concat(s.found, f), 'open', true) END""")
+    return f"aggregate(sequence(1, {ROUNDS}), {start}, (s, r) -> CASE WHEN s.open THEN {turn} ELSE s END, s -> CASE WHEN forall(s.cells, c -> {_EMPTY}) THEN s.found END)"
 
 
 def as_text(cells: str) -> Column:
     """A fingerprint as text: four hex digits of the count and sixteen of the digests for each cell."""
-    return F.expr(f"array_join(transform(flatten({cells}), c -> lower(concat(lpad(hex(c.n), 4, '0'), lpad(hex(c.x), 16, '0')))), '')")
+    return F.expr(f"lower(array_join(transform(flatten({cells}), c -> concat(lpad(hex(c.n), 4, '0'), lpad(hex(c.x), 16, '0'))), ''))")
 
 
 def _differences(left: str, right: str) -> Column:
