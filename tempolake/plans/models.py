@@ -87,6 +87,7 @@ def predict_paid_users(log: DataFrame, users: DataFrame) -> DataFrame:
     """
     feats = user_features(log).join(users.select("user_id", "level"), "user_id", "inner")
     data = feats.withColumn("label", (F.col("level") == "paid").cast("double")).withColumn("holdout", _holdout("user_id"))
+    data = stored(data, "paid-features")  # every pass of the training reads one row per user, not the log
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
