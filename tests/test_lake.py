@@ -57,6 +57,16 @@ def _catalog(spark, rows):
     return spark.createDataFrame([tuple(r[c] for c in schemas.SONG_RECORDS.fieldNames()) for r in full], schemas.SONG_RECORDS)
 
 
+def test_keyed_folders_are_shared_among_tasks(spark):
+    columns = schemas.TABLE_SCHEMAS["dim_artist"]
+    artists = spark.createDataFrame([(f"A{i}", f"artist {i}", None, None, None) for i in range(40)], columns)
+    lake = Lake(spark, _fresh_root())
+    build._write_all(lake, [("dim_artist", lambda: artists)], "keyed", None, "full", None)
+    stored = lake.read("dim_artist")
+    assert sorted(r.artist_id for r in stored.collect()) == sorted(f"A{i}" for i in range(40))
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in stored.inputFiles()}) > 1
+
+
 def test_keyed_values_round_trip(spark):
     # made-up catalog rows for the test: names needing escapes, accents, spaces and a null
     catalog = _catalog(
