@@ -55,6 +55,16 @@ def test_late_lines_do_not_depend_on_batches(spark, tmp_path, batches):
     assert got == {"f0": (1, 0), "f1": (2, 0), "f2": (2, 1), "f3": (3, 2), "f4": (0, 0)}
 
 
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    log, songs, artists = (spark.createDataFrame([], s) for s in (schemas.LISTEN_EVENTS, schemas.DIM_SONG, schemas.DIM_ARTIST))
+    stream = LogStream(spark, "", str(tmp_path), log, songs, artists)
+    stream.load_keys()
+    lines = spark.createDataFrame([("f", n, dt.datetime(2019, 2, 1), _line(n)) for n in range(400)], schemas.LOG_LINES)
+    stream.process_batch(lines.coalesce(1), 0)
+    parsed = spark.read.parquet(str(tmp_path / "_checked"))
+    assert parsed.count() == 400 and len(parsed.inputFiles()) > 1
+
+
 def test_validation_writes_both_parts(spark, odd_dir, tmp_path):
     lines = delivery_jobs.validate_log_lines(spark, odd_dir, str(tmp_path / "lines"))
     bad = spark.read.parquet(str(tmp_path / "lines" / "quarantine"))
