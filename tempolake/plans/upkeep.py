@@ -22,7 +22,7 @@ from tempolake import schemas
 from tempolake.functions import timeparts as tp
 from tempolake.functions.paths import matches_glob
 from tempolake.operators.ranking import latest_per_key
-from tempolake.operators.rows import keep_rows
+from tempolake.operators.rows import keep_rows, maybe_equal
 from tempolake.plans import build, deliveries, reports, star
 from tempolake.session import stored
 from tempolake.sources.lake import Lake, read_csv_report, write_csv_report
@@ -126,7 +126,7 @@ def _add_events(lake: Lake, events: DataFrame, replayed: Months = ()) -> None:
     """Add delivered events that the lake doesn't hold yet; ``replayed`` months are rewritten in any case."""
     rows = stored(_source_events(events, delivered=True).distinct(), "delivered-events")
     held = lake.read("source_events")
-    new = stored(rows.subtract(held.where(_within(_months(rows)))), "new-events")
+    new = stored(rows.subtract(maybe_equal(held.where(_within(_months(rows))), rows, rows.columns)), "new-events")
     months = _months(new)
     touched = list({*months, *replayed})
     if touched:
