@@ -193,3 +193,18 @@ def test_subscribers_score_higher(spark, data_root):
     # equal scores are rare enough to leave aside
     above = sum(i for i, (_, p) in enumerate(ranked) if p) - paid * (paid - 1) / 2
     assert above / (paid * (len(ranked) - paid)) >= 0.7
+
+
+def test_recommendations_are_the_same_for_songs_and_users_with_long_lists(spark, monkeypatch):
+    # made up for the test: 30 users who each hear every third or fourth song from their own start on
+    rows = [(f"u{u}", f"s{(u + i * (3 + u % 2)) % 60:02d}", i) for u in range(30) for i in range(12 + u % 5)]
+    heard = spark.createDataFrame(rows, "user_id string, song_id string, place int")
+
+    def found():
+        chosen = recommend.recommended(heard, heard.select("user_id").distinct(), 5).collect()
+        # which of two songs with equal scores comes first can depend on the order of a sum
+        return sorted((r.user_id, r["rank"], round(r.score, 9)) for r in chosen)
+
+    usual = found()
+    monkeypatch.setattr(recommend, "MOST_LISTS", 13)
+    assert found() == usual and len(usual) == 150
