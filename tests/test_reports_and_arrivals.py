@@ -80,3 +80,15 @@ def test_files_without_a_date_are_never_late(spark):
     rows = [("log/today.json", 0), ("log/2018-13-45-events-1.json", 0), ("log/1970-01-03-events-1.json", 0)]
     log = spark.createDataFrame([(*r, "1", 1, 1) for r in rows], "src_path string, ts long, userId string, sessionId long, itemInSession long")
     assert [r.days_late for r in activity.late_arrivals(log).collect()] == [2]
+
+
+def test_loaded_log_is_looked_up_without_being_moved(spark, tmp_path):
+    # made up for the test: one event twice in the loaded log, then delivered again
+    log = spark.createDataFrame([{"ts": 5, "src_path": "a"}, {"ts": 5, "src_path": "b"}], schemas.LISTEN_EVENTS)
+    songs, artists = (spark.createDataFrame([], s) for s in (schemas.DIM_SONG, schemas.DIM_ARTIST))
+    stream = LogStream(spark, "", str(tmp_path), log, songs, artists)
+    stream.load_keys()
+    assert spark.read.parquet(str(tmp_path / "keys" / "batch=-1")).count() == 2
+    lines = [("f", n, dt.datetime(2019, 2, 1), '{"ts": %d}' % ts) for n, ts in enumerate([5, 6, 6])]
+    stream.process_batch(spark.createDataFrame(lines, schemas.LOG_LINES), 0)
+    assert [r.ts for r in spark.read.parquet(str(tmp_path / "keys" / "batch=0")).collect()] == [6]
