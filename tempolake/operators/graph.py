@@ -1,9 +1,9 @@
 """Iterative graph computations as DataFrame joins and aggregations.
 
 Each round is a join of the current labels or ranks with the edges and a
-per-node aggregation.  Rounds are cut from their lineage with reliable
-checkpoints in the session's shared folder, so a lost executor recomputes
-at most one round and plans stay small however many rounds run.  The
+per-node aggregation.  Rounds are cut from their lineage with files in the
+session's shared folder, so a lost executor recomputes at most one round and
+plans stay small however many rounds run.  The
 driver only reads one number per round (changed labels, rank mass).
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.session import shared_dir
+from tempolake.session import run_dir, shared_dir, stored, stored_at
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -53,9 +53,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return stars.unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000, checkpoint_every: int = 5
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     ``edges`` has ``src``, ``dst`` and a positive ``w``.  Nodes are the
@@ -63,40 +61,43 @@ def pagerank(
     ``D`` being the rank held by nodes without out-edges, until the L1
     change is below ``tol``.  One aggregate per round returns both the change
     and the next round's dangling mass.
+
+    Nodes go by numbers, and the edges stay where they were dealt once: a round moves only
+    ranks.  It replaces the ranks of the round before last, so disk use doesn't grow with the rounds.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    norm_edges = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    flagged = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.col("_out").isNull().alias("dangling")
-    ).checkpoint()
-    n = flagged.count()
-    ranks = flagged.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = flagged.where("dangling").count() / n
+    edges = stored(edges.select("src", "dst", "w"), "edges")
+    out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("_out"))
+    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    nodes = stored(ends.join(out_w, "node", "left").withColumn("id", F.monotonically_increasing_id()), "nodes")
+    sources = nodes.select(F.col("node").alias("src"), F.col("id").alias("_from"), "_out")
+    targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("_to"))
+    numbered = edges.join(sources, "src").join(targets, "dst").select("_from", "_to", (F.col("w") / F.col("_out")).alias("p"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = stored(numbered, "links").repartition(parts, "_from").persist()
+
+    n, dangling = max(nodes.count(), 1), F.col("_out").isNull()
+    ranks = nodes.select("id", dangling.alias("dangling"), F.lit(1.0 / n).alias("rank"))
+    dangling_mass = nodes.where(dangling).count() / n
+    folder = run_dir(spark, "ranks")
     for i in range(max_rounds):
-        flow = (
-            norm_edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        )
+        flow = links.join(ranks.select(F.col("id").alias("_from"), "rank"), "_from").groupBy(F.col("_to").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         base = (1 - damping) / n + damping * dangling_mass / n
-        new = ranks.join(flow, "node", "left").select(
-            "node",
+        new = ranks.join(flow, "id", "left").select(
+            "id",
             "dangling",
             (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+        ranks = stored_at(new, f"{folder}/{i % 2}")
+        stats = ranks.agg(
+            F.coalesce(F.sum(F.abs(F.col("rank") - F.col("_old"))), F.lit(0.0)).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        ranks = new.drop("_old")
         dangling_mass = stats["dangling"]
         if stats["delta"] < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
-    return ranks.select("node", "rank")
+    links.unpersist()
+    return nodes.select("id", "node").join(ranks.select("id", "rank"), "id").select("node", "rank")

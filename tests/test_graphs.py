@@ -132,3 +132,22 @@ def test_similar_pairs_loses_none(spark, p, q):
     got = similar_pairs(rows, Fraction(p, q)).collect()
     assert {(r.key_a, r.key_b): (r.shared, r.total) for r in got} == _brute_pairs(sets, p, q)
     assert len(got) == len({(r.key_a, r.key_b) for r in got})
+
+
+def _shuffle_bytes(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    sizes = [files.apply(i) for i in range(files.length())]
+    return sum(f.length() for f in sizes if f.getName().startswith("shuffle_"))
+
+
+def test_ranks_leave_no_shuffle_files_of_each_round(spark):
+    from tempolake.operators.graph import pagerank
+
+    # made-up edges with names long enough to tell them from plain ranks
+    rng = random.Random(5)
+    name = "artist {:06d}".format
+    rows = spark.createDataFrame([(name(i), name(rng.randrange(4000)), 1.0) for i in range(4000) for _ in range(8)], "src string, dst string, w double")
+    before = _shuffle_bytes(spark)
+    ranks = pagerank(rows).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+    assert _shuffle_bytes(spark) - before < 1_000_000  # the edges once, not once a round
