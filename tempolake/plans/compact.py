@@ -34,7 +34,7 @@ def ordered_for_lookups(fact: DataFrame, file_rows: int) -> DataFrame:
 def compact_fact(lake: Lake, file_rows: int = 2000) -> DataFrame:
     """Rewrite the stored fact with the same rows in full files, and list these with their ranges of users and songs."""
     manifest = lake.manifest("fact_songplay")
-    extra = {k: v for k, v in manifest.items() if k in ("layout", "build")}
+    extra = {k: v for k, v in manifest.items() if k in ("layout", "build", "events_id")}
     rows = ordered_for_lookups(lake.read("fact_songplay"), file_rows)
     path = lake.write("fact_songplay", rows, manifest["partition_by"], extra=extra, rebalance=False, file_rows=file_rows)["path"]
     # the path below the version's own folder

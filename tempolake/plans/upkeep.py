@@ -2,14 +2,18 @@
 
 Beside its five tables, such a lake stores what they come from: all events by month
 (``source_events``), the current catalog records (``source_records``) and each
-user's newest event (``newest_events``).  A change finds the months it touches and
-rewrites only these, from their events.  The sources are committed last, so a
-stopped change is done again in full when it is repeated, and one that is already
-in changes nothing.
+user's newest event (``newest_events``).  A delivery adds the fact rows of its plays and
+works out again only those of songs and artists whose names changed.  The sources are
+committed last, so a stopped change is done again in full when it is repeated, and one
+that is already in changes nothing.
+
+Fact and ``source_events`` carry the same ``events_id`` in their manifests.  If they don't,
+a change was stopped midway, and the next one works out the whole fact again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -65,9 +69,12 @@ def _folders(months: Months) -> list[str]:
 def start_lake(lake: Lake, catalog: DataFrame, log: DataFrame) -> None:
     """Build the five tables and the sources that later changes need."""
     lake.write("source_records", catalog.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz")))
-    lake.write("source_events", _source_events(log, delivered=False), MONTH)
+    # the log is copied where it is: its tasks hold few months each
+    events_id = uuid.uuid4().hex
+    lake.write("source_events", _source_events(log, delivered=False), MONTH, extra={"events_id": events_id}, rebalance=False)
     events = lake.read("source_events")
     build.rebuild_lake(lake, lake.read("source_records"), events)
+    lake.annotate("fact_songplay", events_id=events_id)
     lake.write("newest_events", _newest(events))
     for table in ("rejected_lines", "rejected_files", "loaded_files", "erased_users"):
         lake.write(table, lake.spark.createDataFrame([], schemas.TABLE_SCHEMAS[table]))
@@ -88,11 +95,10 @@ def _write_users(lake: Lake, newest: DataFrame) -> None:
     lake.write("newest_events", newest)
 
 
-def _write_months(lake: Lake, events: DataFrame, months: Months) -> None:
-    """Bring fact and time dimension of these months in line with ``events``, which are all that they have."""
-    fact = star.fact_songplay(events, lake.read("dim_song"), lake.read("dim_artist"))
-    lake.overwrite_partitions("fact_songplay", fact, _folders(months))
-    lake.overwrite_partitions("dim_time", star.dim_time(events), _folders(months))
+def _in_step(lake: Lake) -> bool:
+    """True if the fact comes from the events that are stored now."""
+    ids = {lake.manifest(table).get("events_id") for table in ("fact_songplay", "source_events")}
+    return len(ids) == 1 and None not in ids
 
 
 def _with_records(records: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -113,27 +119,77 @@ def _differing(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
     return stored(single.select(column).distinct(), "differing")
 
 
-def _replayed_months(events: DataFrame, old: DataFrame, new: DataFrame) -> Months:
-    """Months with plays that may resolve to other songs or artists under the new catalog records."""
-    titles = _differing(*(star.song_lookup(star.dim_song(x)) for x in (old, new)), "title")
-    names = _differing(*(star.artist_lookup(star.dim_artist(x)) for x in (old, new)), "artist_name")
-    by_title = events.join(titles, F.col("song") == F.col("title"), "left_semi")
-    by_name = events.join(names, F.col("artist") == F.col("artist_name"), "left_semi")
-    return _months(by_title.select(*MONTH).unionByName(by_name.select(*MONTH)))
+def _split(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose id is among ``ids`` (nulls equal), and the others."""
+    same = F.col(ids.columns[0]).eqNullSafe(F.col("_id"))
+    return tuple(rows.join(ids.toDF("_id"), same, how) for how in ("left_semi", "left_anti"))
+
 
+def _update_fact(lake: Lake, new: DataFrame, known: DataFrame, renamed: Sequence[DataFrame], events_id: str) -> None:
+    """Add the plays of ``new`` events to the fact, and work out again all rows of songs and artists that changed names.
 
-def _add_events(lake: Lake, events: DataFrame, replayed: Months = ()) -> None:
-    """Add delivered events that the lake doesn't hold yet; ``replayed`` months are rewritten in any case."""
+    ``known`` has at least the stored events that share a play with a new one.
+    Other rows can't change: each comes from its play and the names of its song and its artist.
+    """
+    held, fact = lake.read("source_events"), lake.read("fact_songplay")
+    songs, artists = star.song_lookup(lake.read("dim_song")), star.artist_lookup(lake.read("dim_artist"))
+    same_songs, same_artists, others, replayed, gone = songs, artists, fact, [], []
+    if renamed:
+        song_ids, artist_ids = renamed
+        changed_songs, same_songs = _split(songs, song_ids)
+        changed_artists, same_artists = _split(artists, artist_ids)
+        changed_songs, changed_artists = stored(changed_songs, "songs"), stored(changed_artists, "artists")
+        events = held.unionByName(new)
+        by_title = events.join(changed_songs.select("title").distinct(), F.col("song") == F.col("title"), "left_semi")
+        by_name = events.join(changed_artists.select("artist_name").distinct(), F.col("artist") == F.col("artist_name"), "left_semi")
+        replayed = [
+            star.fact_from_events(star.distinct_plays(by_title), artists, changed_songs),
+            star.fact_from_events(star.distinct_plays(by_name), changed_artists, same_songs),
+        ]
+        of_songs, others = _split(fact, song_ids)
+        of_artists, others = _split(others, artist_ids)
+        gone = [x.withColumn("delta", F.lit(-1)) for x in (of_songs, of_artists)]
+    added = star.fact_from_events(deliveries.new_play_keys(known, new), same_artists, same_songs)
+    rows = stored(reduce(DataFrame.unionByName, replayed, added), "fact-rows")
+    both = reduce(DataFrame.unionByName, gone, rows.withColumn("delta", F.lit(1)))
+    summed = both.groupBy(*fact.columns).agg(F.sum("delta").alias("delta")).where("delta != 0")
+    changes, path = lake.store_changes("fact_songplay", summed)
+    # months that lose rows are written anew, the others only get theirs
+    losing = _months(changes.where("delta < 0"))
+    more = changes.where(F.expr("delta > 0") & ~_within(losing)).select("*", F.explode(F.expr("sequence(1, delta)"))).select(*fact.columns)
+    if losing:
+        more = more.unionByName(others.where(_within(losing))).unionByName(rows.where(_within(losing)))
+    if not changes.isEmpty():
+        lake.add_rows("fact_songplay", more, _folders(losing), {"events_id": events_id, "changes": [path]})
+    elif events_id != lake.manifest("fact_songplay")["events_id"]:
+        lake.annotate("fact_songplay", events_id=events_id)
+
+
+def _add_events(lake: Lake, events: DataFrame, renamed: Sequence[DataFrame] = ()) -> None:
+    """Add delivered events that the lake doesn't hold yet; ``renamed`` has the ids of songs and of artists whose names changed."""
     rows = stored(_source_events(events, delivered=True).distinct(), "delivered-events")
     held = lake.read("source_events")
-    new = stored(rows.subtract(maybe_equal(held.where(_within(_months(rows))), rows, rows.columns)), "new-events")
-    months = _months(new)
-    touched = list({*months, *replayed})
-    if touched:
-        _write_months(lake, held.where(_within(touched)).unionByName(new), touched)
-    if months:
+    months = _months(rows)
+    known = stored(maybe_equal(held.where(_within(months)), rows, schemas.PLAY_KEY), "known-events")
+    new = stored(rows.subtract(known), "new-events")
+    some, in_step = not new.isEmpty(), _in_step(lake)
+    events_id = uuid.uuid4().hex if some or not in_step else lake.manifest("source_events")["events_id"]
+    if not in_step:
+        everything = held.unionByName(new)
+        kept = {k: lake.manifest("fact_songplay").get(k) for k in ("layout", "build")}
+        fact = star.fact_songplay(everything, lake.read("dim_song"), lake.read("dim_artist"))
+        lake.write("fact_songplay", fact, MONTH, extra={**kept, "events_id": events_id})
+        lake.write("dim_time", star.dim_time(everything), MONTH, extra=kept)
+    elif some or renamed:
+        _update_fact(lake, new, known, renamed, events_id)
+    if some:
+        if in_step:
+            instants = lake.read("dim_time").where(_within(months)).select("ts")
+            lake.add_rows("dim_time", star.dim_time(new).join(instants, "ts", "left_anti"))
         _write_users(lake, _newest(lake.read("newest_events").unionByName(new.select(*schemas.NEWEST_EVENTS.names))))
-        lake.overwrite_partitions("source_events", held.where(_within(months)).unionByName(new))
+        lake.add_rows("source_events", new, extra={"events_id": events_id})
+    elif not in_step:
+        lake.annotate("source_events", events_id=events_id)
 
 
 def load_delivery(lake: Lake, lines: DataFrame, files: DataFrame | None = None) -> None:
@@ -146,7 +202,7 @@ def load_delivery(lake: Lake, lines: DataFrame, files: DataFrame | None = None)
     checked = deliveries.checked_lines(lines).join(lake.read("erased_users"), "userId", "left_anti")
     checked = stored(checked, "delivery-lines")
     _add_rows(lake, "rejected_lines", deliveries.quarantine_of(checked).withColumnRenamed("status", "reason"))
-    names, replayed, records = checked.select("src_path"), [], None
+    names, renamed, records = checked.select("src_path"), (), None
     if files is not None:
         valid = stored(deliveries.validate_catalog_files(files, keep_body=True), "delivery-files")
         _add_rows(lake, "rejected_files", valid.where("status != 'ok'").withColumnRenamed("status", "reason"))
@@ -154,10 +210,13 @@ def load_delivery(lake: Lake, lines: DataFrame, files: DataFrame | None = None)
         delivered = keep_rows(deliveries.parse_catalog_files(valid.where("status = 'ok'")), F.col("song_id").isNotNull())
         old = lake.read("source_records")
         records = stored(_with_records(old, stored(delivered, "delivery-records")), "records")
-        lake.replace_changed_partitions("dim_song", star.dim_song(records))
+        lake.write("dim_song", star.dim_song(records), lake.manifest("dim_song")["partition_by"])
         lake.write("dim_artist", star.dim_artist(records))
-        replayed = _replayed_months(lake.read("source_events"), old, records)
-    _add_events(lake, deliveries.events_of(checked), replayed)
+        renamed = (
+            _differing(star.song_lookup(old), star.song_lookup(lake.read("dim_song")), "song_id"),
+            _differing(star.artist_lookup(star.dim_artist(old)), star.artist_lookup(lake.read("dim_artist")), "artist_id"),
+        )
+    _add_events(lake, deliveries.events_of(checked), renamed)
     if records is not None:
         lake.write("source_records", records)
     _add_rows(lake, "loaded_files", names.distinct())
@@ -220,12 +279,15 @@ def withdraw_files(lake: Lake, pattern: str) -> None:
     if months:
         kept = events.where(~(F.col("delivered") & chosen))
         left = stored(kept.where(_within(months)), "kept-events")
-        _write_months(lake, left, months)
+        events_id = {"events_id": uuid.uuid4().hex if _in_step(lake) else None}
+        fact = star.fact_songplay(left, lake.read("dim_song"), lake.read("dim_artist"))
+        lake.overwrite_partitions("fact_songplay", fact, _folders(months), events_id)
+        lake.overwrite_partitions("dim_time", star.dim_time(left), _folders(months))
         users = gone.select("userId").distinct()
         others = lake.read("newest_events").join(users, "userId", "left_anti")
         again = _newest(kept.select(*schemas.NEWEST_EVENTS.names).join(users, "userId", "left_semi"))
         _write_users(lake, others.unionByName(again))
-        lake.overwrite_partitions("source_events", left, _folders(months))
+        lake.overwrite_partitions("source_events", left, _folders(months), events_id)
     for table in ("rejected_lines", "loaded_files"):
         lake.write(table, lake.read(table).where(~chosen))
 
@@ -248,7 +310,8 @@ def without_users(lake: Lake, user_ids: Sequence[str], root: str) -> Lake:
             rows = deliveries.checked_lines(rows, also=["reason"]).join(erased, "userId", "left_anti")
         elif key := {"userId", "user_id"} & set(schema.names):
             rows = rows.join(erased.toDF(*key), [*key], "left_anti")
-        out.write(table, rows.select(*schema.names), lake.manifest(table)["partition_by"])
+        held = lake.manifest(table)
+        out.write(table, rows.select(*schema.names), held["partition_by"], extra={"events_id": held.get("events_id")})
     return out
 
 

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tempolake import schemas
-from tempolake.session import stored
+from tempolake.session import stored, stored_at
 
 # Characters Spark escapes as %XX in partition directory names.
 _ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
 _MAX_DIR_BYTES = 255
+MOST_FOLDERS = 16  # that readers of one partition have to open
 
 
 class PartitionValueError(ValueError):
@@ -236,22 +237,20 @@ class Lake:
 
         Partitions that both versions take from the same folder are not read.
         """
-        depth = len(self.manifest(table)["partition_by"])
-
-        def parts(version: int | None) -> dict[str, set[str]]:
-            return {
-                f["path"]: set(f["partitions"] or _partition_dirs(self.spark, f["path"], depth))
-                for f in self._folders(table, version)
-            }
-
-        old, new = parts(since), parts(None)
+        schema = schemas.TABLE_SCHEMAS[table]
+        old, new = self._partitions(table, since), self._partitions(table)
         sides = []
         for own, other, sign in ((old, new, -1), (new, old, 1)):
             left = [{"path": path, "partitions": sorted(held - other.get(path, set()))} for path, held in own.items()]
-            rows = self._read_folders([f for f in left if f["partitions"]], schemas.TABLE_SCHEMAS[table])
+            rows = self._read_folders([f for f in left if f["partitions"]], schema)
             sides.append(rows.withColumn("delta", F.lit(sign).cast("long")))
         both = sides[0].unionByName(sides[1])
-        return both.groupBy(*schemas.TABLE_SCHEMAS[table].names).agg(F.sum("delta").alias("delta")).where("delta != 0")
+        return both.groupBy(*schema.names).agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+    def _partitions(self, table: str, version: int | None = None) -> dict[str, set[str]]:
+        """The partitions that a version of the table takes from each folder."""
+        depth = len(self.manifest(table, version)["partition_by"])
+        return {f["path"]: set(f["partitions"] or _partition_dirs(self.spark, f["path"], depth)) for f in self._folders(table, version)}
 
     def overwrite_partitions(
         self, table: str, df: DataFrame, emptied: Sequence[str] = (), extra: dict | None = None
@@ -263,8 +262,25 @@ class Lake:
         or none.  The new manifest carries no input fingerprint: a later rebuild
         doesn't take the changed table for its own.
         """
-        m = self.manifest(table)
-        cols = m["partition_by"]
+        path, new = self._write_partitions(table, df)
+        self._take_partitions(table, path, new, {*new, *emptied}, extra)
+
+    def add_rows(self, table: str, df: DataFrame, replaced: Sequence[str] = (), extra: dict | None = None) -> None:
+        """Add rows to a partitioned table without touching the stored ones; only partitions in ``replaced`` give way.
+
+        A partition that lies in more than ``MOST_FOLDERS`` folders by then is merged into one.
+        """
+        path, new = self._write_partitions(table, df)
+        self._take_partitions(table, path, new, set(replaced), extra)
+        held = self._partitions(table)
+        crowded = {p for p in new if sum(p in parts for parts in held.values()) > MOST_FOLDERS}
+        if crowded:
+            folders = [{"path": f, "partitions": sorted(parts & crowded)} for f, parts in held.items() if parts & crowded]
+            self.overwrite_partitions(table, self._read_folders(folders, schemas.TABLE_SCHEMAS[table]))
+
+    def _write_partitions(self, table: str, df: DataFrame) -> tuple[str, list[str]]:
+        """Write rows to a new folder that no version names yet; returns it with its partitions."""
+        cols = self.manifest(table)["partition_by"]
         schema = schemas.TABLE_SCHEMAS.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -272,19 +288,33 @@ class Lake:
         path = f"{self.root.rstrip('/')}/{table}/{uuid.uuid4().hex[:16]}"
         df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
         self._made.add(path)
-        new = _partition_dirs(self.spark, path, len(cols))
-        replaced = {*new, *emptied}
-        if not replaced:
+        return path, _partition_dirs(self.spark, path, len(cols))
+
+    def _take_partitions(self, table: str, path: str, new: Sequence[str], replaced: set[str], extra: dict | None) -> None:
+        """Commit the table with the partitions ``new`` of a folder, and without what it held in ``replaced``."""
+        if not new and not replaced:
             return
+        m = self.manifest(table)
         folders = []
-        for f in self._folders(table):
-            held = f["partitions"] or _partition_dirs(self.spark, f["path"], len(cols))
-            kept = sorted(set(held) - replaced)
+        for held_at, held in self._partitions(table).items():
+            kept = sorted(held - replaced)
             if kept:
-                folders.append({"path": f["path"], "partitions": kept})
+                folders.append({"path": held_at, "partitions": kept})
         if new or not folders:
-            folders.append({"path": path, "partitions": new or None})
-        self.commit(table, path, cols, {"folders": folders, "layout": m.get("layout"), "build": m.get("build"), **(extra or {})})
+            folders.append({"path": path, "partitions": list(new) or None})
+        carried = {k: m.get(k) for k in ("layout", "build", "events_id")}
+        self.commit(table, path, m["partition_by"], {"folders": folders, **carried, **(extra or {})})
+
+    def annotate(self, table: str, **extra) -> None:
+        """Commit the table as it is, with more in its manifest."""
+        m = self.manifest(table)
+        self.commit(table, m["path"], m["partition_by"], {**m, "changes": [], **extra})
+
+    def store_changes(self, table: str, changes: DataFrame) -> tuple[DataFrame, str]:
+        """Keep rows with their ``delta`` beside the table, for a version that is about to name them under ``changes``."""
+        path = f"{self.root.rstrip('/')}/_changes/{table}/{uuid.uuid4().hex[:16]}"
+        self._made.add(path)
+        return stored_at(changes, path), path
 
     def remove_own(self, superseded_only: bool = True) -> None:
         """Delete table folders that this object wrote and later writes replaced, or all that it wrote.
